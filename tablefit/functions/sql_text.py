@@ -18,8 +18,12 @@ def clean_sql(col: str) -> str:
 
 
 def num_sql(col: str) -> str:
-    """A number as double with NaN as NULL."""
-    return f"(CASE WHEN isnan(CAST({col} AS DOUBLE)) THEN NULL ELSE CAST({col} AS DOUBLE) END)"
+    """A number as double with NaN as NULL.
+
+    NaN is recognised by its text form: DuckDB may fold ``isnan`` to false from
+    Parquet column statistics that do not record NaN.
+    """
+    return f"(CASE WHEN lower(CAST({col} AS VARCHAR)) = 'nan' THEN NULL ELSE CAST({col} AS DOUBLE) END)"
 
 
 PLAIN_NUMBER_SQL = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"

@@ -249,8 +249,7 @@ def median_filled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEDIAN_FILLED_NUMBERS_SQL = "WITH m AS (SELECT " + ", ".join(
-    
-    f"quantile_cont({num_sql(c)}, 0.5) AS m_{c}" for c in MEDIAN_FILL_COLUMNS) + ") SELECT customer_id, captured_at, " + \
+    f"quantile_cont({num_sql(c)}, 0.5) AS m_{c}" for c in MEDIAN_FILL_COLUMNS) + " FROM churn_records) SELECT customer_id, captured_at, " + \
     ", ".join(f"coalesce({num_sql('r.' + c)}, m.m_{c}) AS {c}" for c in MEDIAN_FILL_COLUMNS) + \
     " FROM churn_records r CROSS JOIN m"
 
