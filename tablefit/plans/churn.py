@@ -7,6 +7,8 @@ DuckDB SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -303,3 +305,36 @@ def approximate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                 len(APPROX_PERCENTILES))).alias("value"))
     return agg.select("column_name", F.explode(pairs).alias("_x")).select(
         "column_name", F.col("_x.percentile").alias("percentile"), F.col("_x.value").alias("value"))
+
+
+LOGISTIC_FEATURES = ["age", "years_experience", "monthly_spend", "support_tickets"]
+
+
+def _logistic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablefit.operators.linear import complete_rows
+    return complete_rows(snapshots(spark, data_dir), LOGISTIC_FEATURES + ["churned"])
+
+
+@lru_cache(maxsize=8)
+def _churn_logistic(spark: SparkSession, data_dir: str):
+    from tablefit.operators.linear import fit_logistic
+    rows = _logistic_rows(spark, data_dir)
+    return fit_logistic(rows, LOGISTIC_FEATURES, [F.col("churned") == 1], [1], lr=0.1, epochs=1000, tol=1e-6,
+                        ddof=1)
+
+
+def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary logistic model of churn by full-batch gradient descent: weights, bias and epochs run."""
+    m = _churn_logistic(spark, data_dir)
+    rows = [(t, w, m.n_epochs[0]) for t, w in list(zip(m.features, m.weights[0])) + [("bias", m.biases[0])]]
+    return spark.createDataFrame(rows, "term string, weight double, n_epochs int")
+
+
+def churn_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss per epoch of the churn logistic model under a step-decay rate (halved every 100 epochs)."""
+    from tablefit.operators.linear import fit_logistic
+    rows = _logistic_rows(spark, data_dir)
+    m = fit_logistic(rows, LOGISTIC_FEATURES, [F.col("churned") == 1], [1], lr=0.1, epochs=300, tol=1e-6,
+                     schedule="step", drop=0.5, epochs_drop=100, ddof=1)
+    data = [(e, m.rates[e], loss) for e, loss in enumerate(m.losses[0])]
+    return spark.createDataFrame(data, "epoch int, lr double, loss double")
