@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tablefit.functions import number_or_null
 from tablefit.functions.sql_text import num_sql
-from tablefit.operators import bayes, features, linear, selection
-from tablefit.operators.ordered import GROUP_KEY, exact_quantiles, quantile_columns, with_group_key
+from tablefit.operators import bayes, features, linear, selection, trees
+from tablefit.operators.ordered import GROUP_KEY, exact_quantiles, first_by_order, quantile_columns, with_group_key
 from tablefit.operators.profile import numeric_long
 from tablefit.sources import read_table
 
@@ -153,3 +153,81 @@ def species_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = selection.bootstrap_weights(df, "specimen_id", n_trees, seed)
     return drawn.select(F.col("tree_id").cast("int"), "specimen_id", "weight",
                         F.element_at(table, F.col("tree_id") + 1).alias("features"))
+
+
+def _species_rows(df: DataFrame, classes: list[str]) -> DataFrame:
+    """Rows for tree growing: tree 0, weight 1, the measures and the species index."""
+    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
+    return df.select(F.lit(0).alias("tree_id"), F.lit(1.0).alias("w"), *MEASURES, idx.cast("int").alias("y"))
+
+
+def _species_classes(df: DataFrame) -> list[str]:
+    return [r[0] for r in df.select(LABEL).distinct().orderBy(LABEL).collect()]
+
+
+@lru_cache(maxsize=8)
+def _species_tree(spark: SparkSession, data_dir: str) -> trees.Forest:
+    train = labelled_complete(specimens(spark, data_dir))
+    classes = _species_classes(train)
+    return trees.grow_forest(_species_rows(train, classes), MEASURES, "classification", classes, max_depth=3)
+
+
+def _class_name(classes: list[str], col: str):
+    return F.element_at(F.array(*[F.lit(c) for c in classes]), F.col(col) + 1)
+
+
+def species_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-three Gini tree of species on exact observed thresholds, one row per node."""
+    forest = _species_tree(spark, data_dir)
+    return forest.nodes.select("path", "depth", "n", "is_leaf", "feature", "threshold",
+                               _class_name(forest.classes, "prediction").alias("prediction"))
+
+
+def species_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single threshold split with the least size-weighted Gini impurity of species."""
+    train = labelled_complete(specimens(spark, data_dir))
+    classes = _species_classes(train)
+    forest = trees.grow_forest(_species_rows(train, classes), MEASURES, "classification", classes, max_depth=1,
+                               close_pure=False)
+    root = forest.nodes.where((F.col("path") == "") & ~F.col("is_leaf"))
+    return root.select("feature", "threshold", "score", F.col("left_n").cast("bigint").alias("left_n"),
+                       F.col("right_n").cast("bigint").alias("right_n"),
+                       _class_name(classes, "l_class").alias("left_class"),
+                       _class_name(classes, "r_class").alias("right_class"))
+
+
+def species_tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every specimen with all measures present, routed to its leaf of the species tree."""
+    forest = _species_tree(spark, data_dir)
+    rows = linear.complete_rows(specimens(spark, data_dir), MEASURES)
+    routed = trees.route(forest, rows, "specimen_id")
+    return routed.select("specimen_id", "leaf_path", _class_name(forest.classes, "prediction").alias("species"))
+
+
+def species_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure's share of the species tree's splits (split counts); no rows for a single leaf."""
+    forest = _species_tree(spark, data_dir)
+    counts = {r["feature"]: r["k"] for r in forest.nodes.where(~F.col("is_leaf")).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("k")).collect()}
+    total = sum(counts.values())
+    rows = [(f, counts.get(f, 0), counts.get(f, 0) / total) for f in MEASURES] if total else []
+    return spark.createDataFrame(rows, "feature string, n_splits bigint, importance double")
+
+
+def later_species_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species of later specimens by hard vote of a 100-tree bagged forest of exact Gini trees (seed 42)."""
+    df = specimens(spark, data_dir)
+    cutoff = F.to_timestamp(F.lit(CUTOFF))
+    train = labelled_complete(df.where(F.col("collected_at") < cutoff))
+    scored = linear.complete_rows(df.where(F.col("collected_at") >= cutoff), MEASURES)
+    classes = _species_classes(train)
+    n_trees, seed = 100, 42
+    subsets = selection.feature_subsets(MEASURES, n_trees, 2, seed)
+    drawn = selection.bootstrap_weights(train, "specimen_id", n_trees, seed)
+    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
+    rows = drawn.select("tree_id", F.col("weight").cast("double").alias("w"), *MEASURES, idx.cast("int").alias("y"))
+    forest = trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets)
+    votes = trees.route(forest, scored, "specimen_id").groupBy("specimen_id", "prediction").agg(
+        F.count(F.lit(1)).alias("v"))
+    best = first_by_order(votes, ["specimen_id"], [-F.col("v"), F.col("prediction")], ["prediction"])
+    return best.select("specimen_id", _class_name(classes, "prediction").alias("species"))
