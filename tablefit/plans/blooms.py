@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions import number_or_null
 from tablefit.functions.sql_text import num_sql
-from tablefit.operators import bayes, features, linear, selection, trees
+from tablefit.operators import bayes, features, linear, neighbors, selection, trees
 from tablefit.operators.ordered import GROUP_KEY, exact_quantiles, first_by_order, quantile_columns, with_group_key
 from tablefit.operators.profile import numeric_long
 from tablefit.sources import read_table
@@ -231,3 +231,172 @@ def later_species_forest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("v"))
     best = first_by_order(votes, ["specimen_id"], [-F.col("v"), F.col("prediction")], ["prediction"])
     return best.select("specimen_id", _class_name(classes, "prediction").alias("species"))
+
+
+def _unlabelled(df: DataFrame) -> DataFrame:
+    return df.where(F.col(LABEL).isNull())
+
+
+def _labelled(df: DataFrame) -> DataFrame:
+    return df.where(F.col(LABEL).isNotNull())
+
+
+def specimen_pairs_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled-labelled specimen pairs within Euclidean distance 0.3 over shared measures."""
+    df = specimens(spark, data_dir)
+    return neighbors.distance_join(_unlabelled(df), _labelled(df), "specimen_id", "specimen_id", MEASURES, 0.3, "l2")
+
+
+def specimen_pairs_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled-labelled specimen pairs within Manhattan distance 0.5 over shared measures."""
+    df = specimens(spark, data_dir)
+    return neighbors.distance_join(_unlabelled(df), _labelled(df), "specimen_id", "specimen_id", MEASURES, 0.5, "l1")
+
+
+def _pairs_sql(metric: str, threshold: float) -> str:
+    terms = []
+    for m in MEASURES:
+        a, b = num_sql(f"q.{m}"), num_sql(f"t.{m}")
+        diff = f"power({a} - {b}, 2)" if metric == "l2" else f"abs({a} - {b})"
+        terms.append(f"coalesce({diff}, 0)")
+    shared = " + ".join(f"CASE WHEN {num_sql(f'q.{m}')} IS NOT NULL AND {num_sql(f't.{m}')} IS NOT NULL "
+                        f"THEN 1 ELSE 0 END" for m in MEASURES)
+    total = " + ".join(terms)
+    dist = f"sqrt({total})" if metric == "l2" else f"({total})"
+    return (f"SELECT * FROM (SELECT q.specimen_id AS query_id, t.specimen_id AS train_id, {dist} AS distance, "
+            f"{shared} AS shared FROM blooms q CROSS JOIN blooms t WHERE q.species IS NULL AND t.species IS NOT NULL)")
+
+
+SPECIMEN_PAIRS_EUCLIDEAN_SQL = ("SELECT query_id, train_id, distance FROM (" + _pairs_sql("l2", 0.3) +
+                                ") WHERE shared > 0 AND round(distance, 9) <= 0.3")
+SPECIMEN_PAIRS_MANHATTAN_SQL = ("SELECT query_id, train_id, distance FROM (" + _pairs_sql("l1", 0.5) +
+                                ") WHERE shared > 0 AND round(distance, 9) <= 0.5")
+
+
+def unlabelled_nearest_five(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest labelled specimens of every unlabelled specimen, exact."""
+    df = specimens(spark, data_dir)
+    return neighbors.nearest_neighbours(_unlabelled(df), _labelled(df), "specimen_id", "specimen_id", MEASURES, 5)
+
+
+UNLABELLED_NEAREST_FIVE_SQL = (
+    "SELECT query_id, CAST(rank AS INTEGER) AS rank, train_id, distance FROM (SELECT query_id, train_id, "
+    "CASE WHEN shared > 0 THEN distance END AS distance, row_number() OVER (PARTITION BY query_id ORDER BY "
+    "CASE WHEN shared > 0 THEN 0 ELSE 1 END, round(distance, 9), train_id) AS rank FROM (" +
+    _pairs_sql("l2", 0) + ")) WHERE rank <= 5")
+
+
+def unlabelled_knn_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species of every unlabelled specimen by vote of its five nearest labelled specimens."""
+    df = specimens(spark, data_dir)
+    nn = neighbors.nearest_neighbours(_unlabelled(df), _labelled(df), "specimen_id", "specimen_id", MEASURES, 5,
+                                      train_extra=[LABEL])
+    votes = neighbors.vote(nn, LABEL)
+    queries = _unlabelled(df).select("specimen_id")
+    return queries.join(votes.withColumnRenamed("query_id", "specimen_id"), "specimen_id", "left").select(
+        "specimen_id", F.col(LABEL).alias("species"), F.col("votes").cast("int").alias("votes"))
+
+
+UNLABELLED_KNN_SPECIES_SQL = (
+    "WITH nn AS (" + UNLABELLED_NEAREST_FIVE_SQL + "), v AS (SELECT nn.query_id, b.species, count(*) AS votes "
+    "FROM nn JOIN blooms b ON b.specimen_id = nn.train_id GROUP BY 1, 2), "
+    "best AS (SELECT query_id, arg_min(species, (-votes, species)) AS species, max(votes) AS votes FROM v GROUP BY 1) "
+    "SELECT q.specimen_id, best.species, CAST(best.votes AS INTEGER) AS votes FROM blooms q "
+    "LEFT JOIN best ON best.query_id = q.specimen_id WHERE q.species IS NULL")
+
+
+def unlabelled_approx_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species votes from approximate neighbours found in one probe of adjacent grid cells."""
+    df = specimens(spark, data_dir)
+    nn = neighbors.approximate_neighbours(_unlabelled(df), _labelled(df), "specimen_id", "specimen_id", MEASURES, 5,
+                                          train_extra=[LABEL])
+    votes = neighbors.vote(nn, LABEL)
+    queries = _unlabelled(df).select("specimen_id")
+    return queries.join(votes.withColumnRenamed("query_id", "specimen_id"), "specimen_id", "left").select(
+        "specimen_id", F.col(LABEL).alias("species"), F.col("votes").cast("int").alias("votes"))
+
+
+def knn_filled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing measures filled with the mean of the five nearest complete specimens."""
+    df = specimens(spark, data_dir)
+    donors = linear.complete_rows(df, MEASURES)
+    incomplete = df.join(donors.select("specimen_id"), "specimen_id", "left_anti")
+    donor_vals = donors.select("specimen_id", *[F.col(m).alias(f"d_{m}") for m in MEASURES])
+    nn = neighbors.nearest_neighbours(incomplete, donor_vals.withColumnRenamed("specimen_id", "sid")
+                                      .select("sid", *[F.col(f"d_{m}").alias(m) for m in MEASURES],
+                                              *[F.col(f"d_{m}") for m in MEASURES]),
+                                      "specimen_id", "sid", MEASURES, 5,
+                                      train_extra=[f"d_{m}" for m in MEASURES])
+    means = nn.groupBy("query_id").agg(*[F.avg(f"d_{m}").alias(f"f_{m}") for m in MEASURES])
+    filled = incomplete.join(means.withColumnRenamed("query_id", "specimen_id"), "specimen_id", "left").select(
+        "specimen_id", *[F.coalesce(number_or_null(m), F.col(f"f_{m}")).alias(m) for m in MEASURES])
+    return donors.select("specimen_id", *[number_or_null(m).alias(m) for m in MEASURES]).unionByName(filled)
+
+
+def _species_fold_scores(spark: SparkSession, data_dir: str, ks: list[int]) -> dict[int, list[float]]:
+    """Accuracy per fold of a KNN species vote for each k, five contiguous folds by specimen_id."""
+    rows = labelled_complete(specimens(spark, data_dir)).select("specimen_id", *MEASURES, LABEL)
+    folded = selection.contiguous_folds(rows, "specimen_id", 5).checkpoint()
+    kmax = max(ks)
+    per_fold = []
+    for f in range(5):
+        valid = folded.where(F.col("fold") == f)
+        train = folded.where(F.col("fold") != f)
+        nn = neighbors.nearest_neighbours(valid, train, "specimen_id", "specimen_id", MEASURES, kmax,
+                                          train_extra=[LABEL])
+        per_fold.append(nn.withColumn("fold", F.lit(f)))
+    nn = per_fold[0]
+    for part in per_fold[1:]:
+        nn = nn.unionByName(part)
+    expanded = nn.select("fold", "query_id", "rank", LABEL,
+                         F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")).where(F.col("rank") <= F.col("k"))
+    counts = expanded.groupBy("fold", "k", "query_id", LABEL).agg(F.count(F.lit(1)).alias("v"))
+    pred = first_by_order(counts, ["fold", "k", "query_id"], [-F.col("v"), F.col(LABEL)], [LABEL])
+    truth = folded.select(F.col("specimen_id").alias("query_id"), F.col(LABEL).alias("_truth"))
+    acc = pred.join(truth, "query_id").groupBy("fold", "k").agg(
+        F.avg((F.col(LABEL) == F.col("_truth")).cast("double")).alias("acc")).collect()
+    out = {k: [0.0] * 5 for k in ks}
+    for r in acc:
+        out[r["k"]][r["fold"]] = r["acc"]
+    return out
+
+
+def _summary(scores: list[float]) -> tuple[float, float]:
+    mean = sum(scores) / len(scores)
+    return mean, (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
+
+
+def species_knn_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated choice of k in 3, 5, 7 for a KNN species vote.
+
+    The chosen setting is refitted on all rows; for a neighbour vote the refit
+    model is the full labelled table itself.
+    """
+    ks = [3, 5, 7]
+    folds = _species_fold_scores(spark, data_dir, ks)
+    stats = [(k, *_summary(folds[k]), folds[k]) for k in ks]
+    best = None
+    flags = []
+    for _, mean, _, _ in stats:
+        flags.append(best is None or mean > best)
+        if best is None or mean > best:
+            best = mean
+    winner = max(i for i, f in enumerate(flags) if f)
+    return spark.createDataFrame([(k, m, s, fs, i == winner) for i, (k, m, s, fs) in enumerate(stats)],
+                                 "k int, mean_score double, std_score double, fold_scores array<double>, "
+                                 "is_best boolean")
+
+
+def species_knn_random(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated k for a KNN species vote from ten draws of k in 1..15 (seed 42)."""
+    draws = selection.draw_values(list(range(1, 16)), 10, 42)
+    folds = _species_fold_scores(spark, data_dir, sorted(set(draws)))
+    rows = []
+    best, winner = None, None
+    for i, k in enumerate(draws):
+        mean, std = _summary(folds[k])
+        if best is None or mean > best:
+            best, winner = mean, i
+        rows.append((i + 1, k, mean, std))
+    return spark.createDataFrame([(d, k, m, s, i == winner) for i, (d, k, m, s) in enumerate(rows)],
+                                 "draw int, k int, mean_score double, std_score double, is_best boolean")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions import number_or_null
 from tablefit.functions.sql_text import num_sql
-from tablefit.operators import features, linear, profile
+from tablefit.operators import features, linear, neighbors, profile, selection
 from tablefit.sources import read_table
 
 TABLE = "housing_tracts"
@@ -190,3 +190,94 @@ def linear_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     df = spark.createDataFrame(rows, "pos int, feature string, importance double")
     w = Window.orderBy(F.desc(F.round("importance", 4)), "pos")
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
+
+
+def _knn_value_scores(spark: SparkSession, data_dir: str, ks: list[int]) -> dict[int, float]:
+    """Negative validation MSE of KNN value prediction for each k, from one neighbour search."""
+    df = tracts(spark, data_dir)
+    train = df.where(F.col("tract_id") % 5 != 0)
+    valid = df.where(F.col("tract_id") % 5 == 0)
+    kmax = max(ks)
+    nn = neighbors.nearest_neighbours(valid, train, "tract_id", "tract_id", FEATURES, kmax, train_extra=[TARGET])
+    truth = valid.select(F.col("tract_id").alias("query_id"), F.col(TARGET).alias("_y"))
+    w = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    running = nn.withColumn("_mean", F.avg(TARGET).over(w))
+    last = F.max("rank").over(Window.partitionBy("query_id"))
+    ranked = running.withColumn("_last", last)
+    per_k = ranked.select("query_id", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(k).alias("r"))
+                                                           for k in ks])).alias("_k"), "rank", "_last", "_mean")
+    per_k = per_k.where(F.col("rank") == F.least(F.col("_k.k"), F.col("_last"))).select(
+        "query_id", F.col("_k.k").alias("rank"), "_mean")
+    scored = per_k.join(truth, "query_id")
+    out = {}
+    errs = scored.groupBy("rank").agg(F.avg((F.col("_mean") - F.col("_y")) ** 2).alias("mse"),
+                                      F.count(F.lit(1)).alias("n")).collect()
+    by_rank = {r["rank"]: (r["mse"], r["n"]) for r in errs}
+    for k in ks:
+        out[k] = -by_rank[k][0] if k in by_rank else None
+    return out
+
+
+def tract_knn_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median value of every tenth tract as the mean of its five nearest other tracts (unscaled features)."""
+    df = tracts(spark, data_dir)
+    queries = df.where(F.col("tract_id") % 10 == 0)
+    train = df.where(F.col("tract_id") % 10 != 0)
+    nn = neighbors.nearest_neighbours(queries, train, "tract_id", "tract_id", FEATURES, 5, train_extra=[TARGET])
+    return nn.groupBy(F.col("query_id").alias("tract_id")).agg(F.avg(TARGET).alias("predicted"))
+
+
+def _tract_pairs_sql(query_cond: str, train_cond: str) -> str:
+    terms = " + ".join(f"coalesce(power({num_sql('q.' + c)} - {num_sql('t.' + c)}, 2), 0)" for c in FEATURES)
+    shared = " + ".join(f"CASE WHEN {num_sql('q.' + c)} IS NOT NULL AND {num_sql('t.' + c)} IS NOT NULL "
+                        f"THEN 1 ELSE 0 END" for c in FEATURES)
+    return (f"SELECT q.tract_id AS qid, t.tract_id AS tid, t.median_value AS y, sqrt({terms}) AS d, "
+            f"{shared} AS sh FROM housing_tracts q CROSS JOIN housing_tracts t WHERE {query_cond} AND {train_cond}")
+
+
+TRACT_KNN_VALUES_SQL = (
+    "WITH p AS (" + _tract_pairs_sql("q.tract_id % 10 = 0", "t.tract_id % 10 <> 0") + "), "
+    "r AS (SELECT qid, y, row_number() OVER (PARTITION BY qid ORDER BY CASE WHEN sh > 0 THEN 0 ELSE 1 END, "
+    "round(d, 9), tid) AS rk FROM p) SELECT qid AS tract_id, avg(y) AS predicted FROM r WHERE rk <= 5 GROUP BY 1")
+
+
+def _best_flags(scores: list[float]) -> list[bool]:
+    best, best_i = None, None
+    for i, s in enumerate(scores):
+        if s is not None and (best is None or s > best):
+            best, best_i = s, i
+    return [i == best_i for i in range(len(scores))]
+
+
+GRID_KS = [1, 3, 5, 7, 9]
+
+
+def knn_value_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour count of a tract value predictor chosen on a fixed validation set (every fifth tract)."""
+    scores = _knn_value_scores(spark, data_dir, GRID_KS)
+    vals = [scores[k] for k in GRID_KS]
+    flags = _best_flags(vals)
+    return spark.createDataFrame([(k, s, b) for k, s, b in zip(GRID_KS, vals, flags)],
+                                 "k int, score double, is_best boolean")
+
+
+KNN_VALUE_GRID_SQL = (
+    "WITH p AS (" + _tract_pairs_sql("q.tract_id % 5 = 0", "t.tract_id % 5 <> 0") + "), "
+    "r AS (SELECT qid, y, row_number() OVER (PARTITION BY qid ORDER BY CASE WHEN sh > 0 THEN 0 ELSE 1 END, "
+    "round(d, 9), tid) AS rk FROM p WHERE true), "
+    "ks AS (SELECT unnest([1, 3, 5, 7, 9]) AS k), "
+    "pred AS (SELECT ks.k, r.qid, avg(r.y) AS yhat FROM r JOIN ks ON r.rk <= ks.k GROUP BY 1, 2), "
+    "sc AS (SELECT k, -avg(power(yhat - h.median_value, 2)) AS score FROM pred JOIN housing_tracts h "
+    "ON h.tract_id = pred.qid GROUP BY 1) "
+    "SELECT CAST(k AS INTEGER) AS k, score, score = (SELECT max(score) FROM sc) "
+    "AND k = (SELECT min(k) FROM sc WHERE score = (SELECT max(score) FROM sc)) AS is_best FROM sc")
+
+
+def knn_value_random(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour count from ten draws of k in 1..15 (seed 42), scored on the fixed validation set."""
+    draws = selection.draw_values(list(range(1, 16)), 10, 42)
+    scores = _knn_value_scores(spark, data_dir, sorted(set(draws)))
+    vals = [scores[k] for k in draws]
+    flags = _best_flags(vals)
+    return spark.createDataFrame([(i + 1, k, s, b) for i, (k, s, b) in enumerate(zip(draws, vals, flags))],
+                                 "draw int, k int, score double, is_best boolean")
