@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions import number_or_null
 from tablefit.functions.sql_text import num_sql
-from tablefit.operators import features, linear, neighbors, profile, selection
+from tablefit.operators import features, linear, neighbors, profile, selection, trees
 from tablefit.sources import read_table
 
 TABLE = "housing_tracts"
@@ -281,3 +281,46 @@ def knn_value_random(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = _best_flags(vals)
     return spark.createDataFrame([(i + 1, k, s, b) for i, (k, s, b) in enumerate(zip(draws, vals, flags))],
                                  "draw int, k int, score double, is_best boolean")
+
+
+def _tract_rows(df: DataFrame) -> DataFrame:
+    return df.select(F.lit(0).alias("tree_id"), F.lit(1.0).alias("w"), *FEATURES,
+                     F.col(TARGET).cast("double").alias("y"))
+
+
+def tract_value_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-three variance tree of median value on exact observed thresholds, one row per node."""
+    rows = linear.complete_rows(tracts(spark, data_dir), NUMERIC)
+    forest = trees.grow_forest(_tract_rows(rows), FEATURES, "regression", max_depth=3)
+    return forest.nodes.select("path", "depth", "n", "is_leaf", "feature", "threshold",
+                               F.col("prediction").alias("value"))
+
+
+@lru_cache(maxsize=8)
+def _tract_forest(spark: SparkSession, data_dir: str) -> trees.Forest:
+    df = tracts(spark, data_dir)
+    train = linear.complete_rows(df.where(F.col("tract_id") % 5 != 0), NUMERIC)
+    n_trees, seed = 100, 42
+    subsets = selection.feature_subsets(FEATURES, n_trees, len(FEATURES) // 3, seed)
+    drawn = selection.bootstrap_weights(train, "tract_id", n_trees, seed)
+    rows = drawn.select("tree_id", F.col("weight").cast("double").alias("w"), *FEATURES,
+                        F.col(TARGET).cast("double").alias("y"))
+    return trees.grow_forest(rows, FEATURES, "regression", subsets=subsets)
+
+
+def tract_value_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median value of every fifth tract as the mean of 100 bagged exact regression trees (seed 42)."""
+    forest = _tract_forest(spark, data_dir)
+    scored = linear.complete_rows(tracts(spark, data_dir).where(F.col("tract_id") % 5 == 0), FEATURES)
+    routed = trees.route(forest, scored, "tract_id")
+    return routed.groupBy("tract_id").agg(F.avg("prediction").alias("predicted"))
+
+
+def tract_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importance of the tract forest: per-tree split shares, summed and renormalised."""
+    forest = _tract_forest(spark, data_dir)
+    shares = trees.split_share(forest.nodes, FEATURES).groupBy("feature").agg(F.sum("share").alias("s"))
+    got = {r["feature"]: r["s"] for r in shares.collect()}
+    total = sum(got.values())
+    rows = [(f, (got.get(f, 0.0) / total) if total else 0.0) for f in FEATURES]
+    return spark.createDataFrame(rows, "feature string, importance double")
