@@ -204,3 +204,17 @@ def split_share(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     per = inner.groupBy("tree_id", "feature").agg(F.count(F.lit(1)).alias("k"))
     tot = inner.groupBy("tree_id").agg(F.count(F.lit(1)).alias("t"))
     return per.join(tot, "tree_id").select("tree_id", "feature", "k", (F.col("k") / F.col("t")).alias("share"))
+
+
+def tree_expression(nodes: DataFrame, features: Sequence[str], tree_id: int = 0) -> Column:
+    """One tree as a nested ``CASE`` expression (model-sized), usable in any projection or stream."""
+    rows = {r["path"]: r for r in nodes.where(F.col("tree_id") == tree_id).collect()}
+
+    def build(path: str) -> Column:
+        node = rows[path]
+        if node["is_leaf"]:
+            return F.lit(node["prediction"])
+        x = F.col(node["feature"]).cast("double")
+        return F.when(x <= F.lit(node["threshold"]), build(path + "L")).otherwise(build(path + "R"))
+
+    return build("")
