@@ -21,6 +21,7 @@ it was drawn.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from tablefit.operators.ordered import first_by_order, running_totals
 
 PURE_STD = 1e-10
+# Nodes with at most this many weighted rows grow their whole subtree inside one task.
+LOCAL_NODE_ROWS = 4096
 
 
 @dataclass
@@ -57,7 +60,8 @@ def _sse(s: Column, q: Column, n: Column) -> Column:
 
 def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Sequence[object] = (), *,
                 max_depth: int | None = None, min_samples_split: int = 2,
-                subsets: Sequence[Sequence[str]] | None = None, close_pure: bool = True) -> Forest:
+                subsets: Sequence[Sequence[str]] | None = None, close_pure: bool = True,
+                local_rows: int = LOCAL_NODE_ROWS) -> Forest:
     """Grow exact trees on ``rows (tree_id, w, *features, y)``.
 
     ``task`` is 'classification' (``y`` is a class index into ``classes``, Gini
@@ -67,6 +71,8 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
     has no split with both sides non-empty. Ties between splits go to the
     earlier feature, then the lower threshold. ``subsets`` lists the features
     each tree may use. With ``close_pure=False`` pure nodes are split too.
+    Nodes holding at most ``local_rows`` weighted rows are finished inside one
+    task each (grouped by tree and node), so deep levels cost no extra jobs.
     """
     features = list(features)
     spark = rows.sparkSession
@@ -94,7 +100,26 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
                         *[F.col(f).cast("double").alias(f) for f in features], "y").checkpoint()
     levels = []
     depth = 0
+    subset_lists = None
+    if subsets is not None:
+        idx_of = {f: i for i, f in enumerate(features)}
+        subset_lists = [[idx_of[f] for f in s] for s in subsets]
+    level_schema = ("tree_id int, path string, depth int, n bigint, is_leaf boolean, fidx int, feature string, "
+                    "threshold double, prediction " + ("int" if clf else "double") +
+                    ", score double, left_n double, right_n double" +
+                    (", l_class int, r_class int" if clf else ""))
     while True:
+        sizes = state.groupBy("tree_id", "path").agg(F.sum("w").alias("_size"))
+        small_keys = sizes.where(F.col("_size") <= local_rows).select("tree_id", "path")
+        small = state.join(small_keys, ["tree_id", "path"], "left_semi")
+        if not small.isEmpty():
+            grown = small.withColumn("_depth", F.lit(depth)).groupBy("tree_id", "path").applyInPandas(
+                lambda pdf: _local_subtrees(pdf, features, clf, n_cls, max_depth, min_samples_split, close_pure,
+                                            offset, subset_lists), level_schema)
+            levels.append(grown.checkpoint())
+            state = state.join(small_keys, ["tree_id", "path"], "left_anti").checkpoint()
+            if state.isEmpty():
+                break
         node = state.groupBy("tree_id", "path").agg(*stat_aggs)
         if clf:
             best_class = F.sort_array(F.array(*[F.struct((-F.col(f"c{k}")).alias("neg"), F.lit(k).alias("k"))
@@ -218,3 +243,88 @@ def tree_expression(nodes: DataFrame, features: Sequence[str], tree_id: int = 0)
         return F.when(x <= F.lit(node["threshold"]), build(path + "L")).otherwise(build(path + "R"))
 
     return build("")
+
+
+def _local_subtrees(pdf, features, clf, n_cls, max_depth, min_split, close_pure, offset, allowed_by_tree):
+    """Grow the subtree of one small node with NumPy; same rules and tie-breaks as the distributed levels."""
+    import numpy as np
+    import pandas as pd
+
+    tree_id = int(pdf["tree_id"].iloc[0])
+    x_all = pdf[list(features)].to_numpy(dtype=float)
+    w_all = pdf["w"].to_numpy(dtype=float)
+    y_all = pdf["y"].to_numpy()
+    allowed = allowed_by_tree[tree_id] if allowed_by_tree is not None else list(range(len(features)))
+    out = []
+    stack = [(pdf["path"].iloc[0], int(pdf["_depth"].iloc[0]), np.arange(len(pdf)))]
+
+    def impurity_sums(y, w):
+        if clf:
+            counts = np.array([w[y == k].sum() for k in range(n_cls)])
+            return counts
+        return np.array([w.sum(), (w * y).sum(), (w * y * y).sum()])
+
+    while stack:
+        path, depth, idx = stack.pop()
+        x, w, y = x_all[idx], w_all[idx], y_all[idx]
+        n = w.sum()
+        if clf:
+            counts = impurity_sums(y, w)
+            pred = int(np.argmax(counts))
+            pure = (counts > 0).sum() <= 1
+        else:
+            s, q = (w * y).sum(), (w * y * y).sum()
+            pred = s / n + offset
+            var = max(q / n - (s / n) ** 2, 0.0)
+            pure = math.sqrt(var) < PURE_STD
+        closed = n < min_split or (pure and close_pure) or (max_depth is not None and depth >= max_depth)
+        best = None
+        if not closed:
+            for fi in allowed:
+                order = np.argsort(x[:, fi], kind="stable")
+                xs, ws, ys = x[order, fi], w[order], y[order]
+                uniq_end = np.flatnonzero(np.r_[xs[1:] != xs[:-1], True])
+                if clf:
+                    onehot = np.stack([ws * (ys == k) for k in range(n_cls)], axis=1)
+                    cum = np.cumsum(onehot, axis=0)[uniq_end]
+                    tot = cum[-1]
+                    ln = cum.sum(axis=1)
+                    rn = n - ln
+                    rc = tot - cum
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        gl = np.where(ln > 0, 1 - ((cum / ln[:, None]) ** 2).sum(axis=1), 0.0)
+                        gr = np.where(rn > 0, 1 - ((rc / rn[:, None]) ** 2).sum(axis=1), 0.0)
+                    score = (ln * gl + rn * gr) / n
+                else:
+                    cw = np.cumsum(ws)[uniq_end]
+                    cs = np.cumsum(ws * ys)[uniq_end]
+                    cq = np.cumsum(ws * ys * ys)[uniq_end]
+                    ln, rn = cw, n - cw
+                    rs, rq = cs[-1] - cs, cq[-1] - cq
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        sl = np.where(ln > 0, cq - cs * cs / ln, 0.0)
+                        sr = np.where(rn > 0, rq - rs * rs / rn, 0.0)
+                    score = (sl + sr) / n
+                ok = (ln > 0) & (rn > 0)
+                for j in np.flatnonzero(ok):
+                    cand = (round(float(score[j]), 10), fi, float(xs[uniq_end[j]]))
+                    if best is None or cand < best:
+                        best = cand
+        row = {"tree_id": tree_id, "path": path, "depth": depth, "n": int(round(n)), "is_leaf": best is None,
+               "fidx": None, "feature": None, "threshold": None, "prediction": pred, "score": None,
+               "left_n": None, "right_n": None}
+        if clf:
+            row["l_class"] = None
+            row["r_class"] = None
+        if best is not None:
+            score, fi, t = best
+            go_left = x[:, fi] <= t
+            row.update({"fidx": fi, "feature": features[fi], "threshold": t, "score": score,
+                        "left_n": float(w[go_left].sum()), "right_n": float(w[~go_left].sum())})
+            if clf:
+                row["l_class"] = int(np.argmax(impurity_sums(y[go_left], w[go_left])))
+                row["r_class"] = int(np.argmax(impurity_sums(y[~go_left], w[~go_left])))
+            stack.append((path + "R", depth + 1, idx[~go_left]))
+            stack.append((path + "L", depth + 1, idx[go_left]))
+        out.append(row)
+    return pd.DataFrame(out)

@@ -233,3 +233,28 @@ def test_csv_text_quotes_blank_lines_and_ragged_records():
     assert header == ["name", "score", "note"]
     assert records == [["Doe, J", "1", 'said "hi"'], ["Al", "2"], ["Bo", "3", "two\nlines", "extra"]]
     assert parse_csv_text("a,b\n") == (["a", "b"], [])
+
+
+@pytest.mark.parametrize("task", ["classification", "regression"])
+def test_local_subtrees_equal_distributed_levels(spark, task):
+    rng = random.Random(11)
+    rows = []
+    for t in range(3):
+        for _ in range(150):
+            a, b = float(rng.randint(0, 12)), float(rng.randint(0, 6))
+            y = (int(a > 6) + int(b > 3)) if task == "classification" else a * 2.0 + rng.random()
+            rows.append((t, float(rng.randint(1, 2)), a, b, y))
+    ytype = "int" if task == "classification" else "double"
+    df = spark.createDataFrame([(t, w, a, b, int(y) if task == "classification" else y) for t, w, a, b, y in rows],
+                               f"tree_id int, w double, a double, b double, y {ytype}")
+    classes = [0, 1, 2] if task == "classification" else ()
+    cols = ["tree_id", "path", "is_leaf", "fidx", "threshold", "n"]
+    local = trees.grow_forest(df, ["a", "b"], task, classes, max_depth=6).nodes
+    spread = trees.grow_forest(df, ["a", "b"], task, classes, max_depth=6, local_rows=0).nodes
+    assert sorted(tuple(r) for r in local.select(*cols).collect()) == \
+        sorted(tuple(r) for r in spread.select(*cols).collect())
+    lp = {(r["tree_id"], r["path"]): r["prediction"] for r in local.collect()}
+    sp = {(r["tree_id"], r["path"]): r["prediction"] for r in spread.collect()}
+    assert lp.keys() == sp.keys()
+    for k in lp:
+        assert lp[k] == pytest.approx(sp[k], rel=1e-9, abs=1e-9)
