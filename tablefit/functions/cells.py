@@ -15,8 +15,9 @@ MISSING_TOKENS = ["", "?", "NA", "N/A", "nan", "NaN"]
 # A plain decimal number: optional sign, digits and/or a fraction, optional exponent.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
-_EDGE_QUOTES = r'^"+|"+$'
+# Characters stripped from both ends of a text cell: ASCII white space, then double quotes.
+WHITE_SPACE = " \t\n\r\f\u000b"
+QUOTE = '"'
 
 
 def _col(c) -> Column:
@@ -25,7 +26,7 @@ def _col(c) -> Column:
 
 def strip_cell(c) -> Column:
     """Strip leading and trailing white space, then leading and trailing double quotes."""
-    return F.regexp_replace(F.regexp_replace(_col(c), _EDGE_SPACE, ""), _EDGE_QUOTES, "")
+    return F.btrim(F.btrim(_col(c), F.lit(WHITE_SPACE)), F.lit(QUOTE))
 
 
 def clean_text(c) -> Column:
