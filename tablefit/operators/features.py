@@ -1,7 +1,7 @@
 """Fitted feature transformers: imputers, scalers and encoders.
 
 Fitting is one aggregate over all columns and returns a small statistics
-object held on the driver (a few numbers per column, or a vocabulary table
+object held on the Spark driver (a few numbers per column, or a vocabulary table
 that stays a DataFrame). Applying it is a projection, or a join for a
 vocabulary, so a fitted transformer works on any later table, batch or stream.
 """

@@ -3,7 +3,7 @@
 Linear regression: the gradient and the mean squared error of every epoch are
 functions of ``X'X``, ``X'y``, ``y'y`` and the sums of the standardised design,
 so **one** Spark aggregate determines every epoch; the loop runs on a
-``d x d`` matrix on the driver.
+``d x d`` matrix on the Spark driver.
 
 Logistic regression has no such summary. Each epoch is one Spark pass that
 sums gradients and losses over cached NumPy blocks (one per partition); only

@@ -91,7 +91,7 @@ def bootstrap_weights(df: DataFrame, id_col: str, n_trees: int, seed: int) -> Da
 
 
 def feature_subsets(features: Sequence[str], n_trees: int, size: int, seed: int) -> list[list[str]]:
-    """One repeatable feature subset per tree, sorted by name (model-sized, computed on the driver)."""
+    """One repeatable feature subset per tree, sorted by name (model-sized, computed on the Spark driver)."""
     import random
 
     out = []

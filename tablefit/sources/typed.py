@@ -12,7 +12,7 @@ from tablefit.operators.kinds import column_kinds, kind_type
 
 
 def infer_kinds(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
-    """Kind of each column, from one aggregate over all rows (a few values reach the driver)."""
+    """Kind of each column, from one aggregate over all rows (a few values reach the Spark driver)."""
     return {r["column_name"]: r["kind"] for r in column_kinds(df, cols).collect()}
 
 
