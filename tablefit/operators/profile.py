@@ -81,6 +81,73 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.when(has, F.coalesce("_kurt", F.lit(0.0))).alias("kurtosis"))
 
 
+def _wide_column_rows(stats: DataFrame, cols: Sequence[str], fields: dict) -> DataFrame:
+    """Turn a one-row aggregate with per-column fields into one row per column."""
+    rows = [F.struct(F.lit(c).alias("column_name"),
+                     *[F.col(f"_{i}_{name}").alias(name) for name in fields])
+            for i, c in enumerate(cols)]
+    return stats.select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
+
+
+def basic_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per numeric column: present count, mean, sample standard deviation, minimum, maximum.
+
+    One aggregate over the wide table (no unpivot), so every partition sends a
+    single partial row per column set to the final aggregate.
+    """
+    cols = list(cols)
+    wide = df.select(*[number_or_null(c).alias(f"_{i}") for i, c in enumerate(cols)])
+    fields = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    stats = wide.agg(*[fn(f"_{i}").alias(f"_{i}_{name}") for i in range(len(cols)) for name, fn in fields.items()])
+    return _wide_column_rows(stats, cols, fields)
+
+
+def shape_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per numeric column: population skewness and excess kurtosis; 0.0 when all present values are equal.
+
+    NULL for a column with no present value. One aggregate over the wide table.
+    """
+    cols = list(cols)
+    wide = df.select(*[number_or_null(c).alias(f"_{i}") for i, c in enumerate(cols)])
+    aggs = []
+    for i in range(len(cols)):
+        v = F.col(f"_{i}")
+        flat = F.var_pop(v) == 0
+        aggs += [F.count(v).alias(f"_{i}_count"),
+                 F.when(F.count(v) > 0, F.when(flat, F.lit(0.0)).otherwise(F.skewness(v))).alias(f"_{i}_skewness"),
+                 F.when(F.count(v) > 0, F.when(flat, F.lit(0.0)).otherwise(F.kurtosis(v))).alias(f"_{i}_kurtosis")]
+    return _wide_column_rows(wide.agg(*aggs), cols, {"count": None, "skewness": None, "kurtosis": None})
+
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of each numeric column, linearly interpolated: ``(column_name, p, q)``."""
+    long = numeric_long(df, cols)
+    return exact_quantiles(long, ["column_name"], "value", probs).select("column_name", "p", "q")
+
+
+def column_modes(df: DataFrame, number_cols: Sequence[str], text_cols: Sequence[str]) -> DataFrame:
+    """Most frequent present value of every column, the smallest on a tie, with its frequency.
+
+    Numbers are compared as doubles, text after cleaning. One row per column;
+    a column with no present value has NULL mode and frequency.
+    """
+    numbers = numeric_long(df, number_cols).select("column_name", F.col("value").alias("number_value"),
+                                                  F.lit(None).cast("string").alias("text_value"))
+    texts = text_long(df, text_cols).select("column_name", F.lit(None).cast("double").alias("number_value"),
+                                            F.col("value").alias("text_value"))
+    long = numbers.unionByName(texts)
+    present = F.col("number_value").isNotNull() | F.col("text_value").isNotNull()
+    freq = (long.where(present).groupBy("column_name", "number_value", "text_value")
+            .agg(F.count(F.lit(1)).alias("n")))
+    best = first_by_order(freq, ["column_name"], [-F.col("n"), F.col("number_value"), F.col("text_value")],
+                          ["number_value", "text_value", "n"])
+    names = [(c,) for c in [*number_cols, *text_cols]]
+    columns = df.sparkSession.createDataFrame(names, "column_name string")
+    return columns.join(best, "column_name", "left").select(
+        "column_name", F.col("number_value").alias("number_mode"), F.col("text_value").alias("text_mode"),
+        F.col("n").cast("bigint").alias("n"))
+
+
 def categorical_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per text column: missing count, exact distinct count of cleaned values, mode."""
     long = text_long(df, cols)

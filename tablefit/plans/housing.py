@@ -120,6 +120,48 @@ FROM f JOIN long l USING (column_name) GROUP BY ALL
 """
 
 
+def tract_basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present count, mean, sample deviation and extremes of every numeric tract column."""
+    return profile.basic_stats(tracts(spark, data_dir), NUMERIC)
+
+
+TRACT_BASIC_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({num_sql(c)}) AS count, avg({num_sql(c)}) AS mean, "
+    f"stddev_samp({num_sql(c)}) AS std, min({num_sql(c)}) AS min, max({num_sql(c)}) AS max FROM housing_tracts"
+    for c in NUMERIC)
+
+# Probabilities reported by the tract quantile job: extremes, deciles 1 and 9, quartiles and median.
+QUANTILE_PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+
+
+def tract_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated quantiles of every numeric tract column at fixed probabilities."""
+    return profile.column_quantiles(tracts(spark, data_dir), NUMERIC, QUANTILE_PROBS)
+
+
+TRACT_QUANTILES_SQL = f"WITH long AS ({_LONG_SQL}) " + " UNION ALL ".join(
+    f"SELECT column_name, CAST({p} AS DOUBLE) AS p, quantile_cont(value, {p}) AS q "
+    f"FROM long WHERE value IS NOT NULL GROUP BY column_name" for p in QUANTILE_PROBS)
+
+
+def tract_shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population skewness and excess kurtosis of every numeric tract column."""
+    return profile.shape_moments(tracts(spark, data_dir), NUMERIC)
+
+
+TRACT_SHAPE_MOMENTS_SQL = f"""
+WITH long AS ({_LONG_SQL}),
+st AS (SELECT column_name, count(value) AS count, avg(value) AS mean FROM long GROUP BY 1),
+mom AS (SELECT column_name, avg(power(value - mean, 2)) AS m2, avg(power(value - mean, 3)) AS m3,
+               avg(power(value - mean, 4)) AS m4
+        FROM long JOIN st USING (column_name) WHERE value IS NOT NULL GROUP BY 1)
+SELECT column_name, count,
+       CASE WHEN count > 0 THEN CASE WHEN m2 = 0 THEN 0.0 ELSE m3 / power(m2, 1.5) END END AS skewness,
+       CASE WHEN count > 0 THEN CASE WHEN m2 = 0 THEN 0.0 ELSE m4 / (m2 * m2) - 3 END END AS kurtosis
+FROM st LEFT JOIN mom USING (column_name)
+"""
+
+
 def tract_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tract value strictly outside its column's IQR fences."""
     return profile.outlier_rows(tracts(spark, data_dir), "tract_id", NUMERIC)
