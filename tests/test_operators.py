@@ -135,7 +135,9 @@ def _brute_knn(queries, train, k):
     return out
 
 
-def test_nearest_neighbours_equal_brute_force_with_missing_dimensions(spark):
+@pytest.mark.parametrize("inline_sets", [0, 1000], ids=["table-keys", "inline-keys"])
+def test_nearest_neighbours_equal_brute_force_with_missing_dimensions(spark, monkeypatch, inline_sets):
+    monkeypatch.setattr(neighbors, "INLINE_KEY_SETS", inline_sets)
     rng = random.Random(5)
 
     def point():
@@ -154,7 +156,9 @@ def test_nearest_neighbours_equal_brute_force_with_missing_dimensions(spark):
     assert by_query == _brute_knn(queries, train, 5)
 
 
-def test_distance_join_equals_brute_force(spark):
+@pytest.mark.parametrize("inline_sets", [0, 1000], ids=["table-keys", "inline-keys"])
+def test_distance_join_equals_brute_force(spark, monkeypatch, inline_sets):
+    monkeypatch.setattr(neighbors, "INLINE_KEY_SETS", inline_sets)
     rng = random.Random(9)
     pts = [(i, rng.random(), rng.random()) for i in range(400)]
     df = spark.createDataFrame(pts, "id long, x double, y double")
