@@ -135,9 +135,10 @@ def _brute_knn(queries, train, k):
     return out
 
 
-@pytest.mark.parametrize("inline_sets", [0, 1000], ids=["table-keys", "inline-keys"])
-def test_nearest_neighbours_equal_brute_force_with_missing_dimensions(spark, monkeypatch, inline_sets):
+@pytest.mark.parametrize("inline_sets,pair_map", [(0, 0), (1000, 4096)], ids=["table-keys", "inline-keys"])
+def test_nearest_neighbours_equal_brute_force_with_missing_dimensions(spark, monkeypatch, inline_sets, pair_map):
     monkeypatch.setattr(neighbors, "INLINE_KEY_SETS", inline_sets)
+    monkeypatch.setattr(neighbors, "MAX_PAIR_MAP", pair_map)
     rng = random.Random(5)
 
     def point():
@@ -156,9 +157,10 @@ def test_nearest_neighbours_equal_brute_force_with_missing_dimensions(spark, mon
     assert by_query == _brute_knn(queries, train, 5)
 
 
-@pytest.mark.parametrize("inline_sets", [0, 1000], ids=["table-keys", "inline-keys"])
-def test_distance_join_equals_brute_force(spark, monkeypatch, inline_sets):
+@pytest.mark.parametrize("inline_sets,pair_map", [(0, 0), (1000, 4096)], ids=["table-keys", "inline-keys"])
+def test_distance_join_equals_brute_force(spark, monkeypatch, inline_sets, pair_map):
     monkeypatch.setattr(neighbors, "INLINE_KEY_SETS", inline_sets)
+    monkeypatch.setattr(neighbors, "MAX_PAIR_MAP", pair_map)
     rng = random.Random(9)
     pts = [(i, rng.random(), rng.random()) for i in range(400)]
     df = spark.createDataFrame(pts, "id long, x double, y double")
