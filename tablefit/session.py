@@ -37,20 +37,20 @@ def build_session(master: str | None = None, app_name: str = "tablefit",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names in spark.checkpoint.dir.
+    """Return the shared folder for checkpoints and for tables that jobs write for themselves.
 
-    When the setting is absent (a local run or a test) a fresh folder is made
-    under the system temporary directory and recorded in the session, so later
-    calls in the same session reuse it.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a
+    local session gets a fresh temporary folder, which later calls reuse; a
+    session with executors elsewhere raises, since they could not read it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="tablefit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current
 
 
