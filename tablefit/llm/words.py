@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 LONG_WORD = 256
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -93,13 +93,26 @@ def split_rows(offsets: np.ndarray, most: int = PIECE_BYTES) -> Iterator[slice]:
         first = last
 
 
-def words(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[Words]:
-    """The words of all rows, in pieces of about ``most`` bytes of text."""
+def letters_only() -> np.ndarray:
+    """For ``fold``: lower-case ASCII letters, keep digits and all characters beyond ASCII, and blank the rest."""
+    table = np.full(256, 32, np.uint8)
+    table[128:] = np.arange(128, 256)
+    table[48:58] = np.arange(48, 58)
+    table[97:123] = table[65:91] = np.arange(97, 123)
+    return table
+
+
+def words(texts: pa.Array, most: int = PIECE_BYTES, fold: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of all rows, in pieces of about ``most`` bytes of text.
+
+    ``fold`` gives a byte for each byte, to be put in its place beforehand.
+    """
     data, offsets = text_bytes(texts)
     for rows in split_rows(offsets, most):
         begin, bounds = offsets[rows.start], offsets[rows.start : rows.stop + 1]
         bounds = bounds - begin
         piece = data[begin : begin + bounds[-1]]
+        piece = piece if fold is None else fold[piece]
         inside = ~((piece == 32) | ((piece - np.uint8(9)) < 5))
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
