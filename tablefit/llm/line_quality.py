@@ -102,7 +102,7 @@ def judged(docs: DataFrame) -> DataFrame:
     an empty one and fails; documents without a host form a host of their own.
     """
     keyed = with_key(docs)
-    measures = keyed.select("key", "doc_id", text_measures(F.col("text")).alias("measured")).select("key", "doc_id", "measured.*")
+    measures = keyed.select("key", "doc_id", F.inline(F.array(text_measures(F.col("text")))))
     left = F.col("n_words") - F.coalesce("boilerplate_words", F.lit(0))
     return (
         measures.join(boilerplate(keyed), "key", "left")
