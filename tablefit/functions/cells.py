@@ -102,5 +102,5 @@ def numeric_kind_counts(value: Column, present: Column, numeric: Column | None =
     n_present = F.count_if(present)
     n_not_number = F.count_if(present & ~numeric)
     n_not_binary = F.count_if(present & numeric & ~value.isin(0.0, 1.0))
-    n_not_whole = F.count_if(present & numeric & (value != F.floor(value)))
+    n_not_whole = F.count_if(present & numeric & (value % 1 != 0))
     return n_present, n_not_number, n_not_binary, n_not_whole

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from tablefit.operators.ordered import first_by_order, running_totals
 
-PURE_STD = 1e-10
+# Targets of a node count as equal within this range; a variance from sums of squares is too coarse to tell.
+PURE_RANGE = 1e-10
 # Nodes with at most this many weighted rows grow their whole subtree inside one task.
 LOCAL_NODE_ROWS = 4096
 
@@ -120,16 +121,14 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
             state = state.join(small_keys, ["tree_id", "path"], "left_anti").checkpoint()
             if state.isEmpty():
                 break
-        node = state.groupBy("tree_id", "path").agg(*stat_aggs)
+        node = state.groupBy("tree_id", "path").agg(*stat_aggs, *([] if clf else [F.min("y").alias("lowest"), F.max("y").alias("highest")]))
         if clf:
             best_class = F.sort_array(F.array(*[F.struct((-F.col(f"c{k}")).alias("neg"), F.lit(k).alias("k"))
                                                 for k in range(n_cls)]))[0]["k"]
             n_present = sum((F.when(F.col(f"c{k}") > 0, 1).otherwise(0) for k in range(n_cls)), F.lit(0))
             pure = n_present <= 1
         else:
-            mean = F.col("s") / F.col("n")
-            var = F.greatest(F.col("q") / F.col("n") - mean * mean, F.lit(0.0))
-            pure = F.sqrt(var) < PURE_STD
+            pure = F.col("highest") - F.col("lowest") < PURE_RANGE
         closed = (F.col("n") < min_samples_split) | (pure if close_pure else F.lit(False))
         if max_depth is not None and depth >= max_depth:
             closed = F.lit(True)
@@ -273,10 +272,8 @@ def _local_subtrees(pdf, features, clf, n_cls, max_depth, min_split, close_pure,
             pred = int(np.argmax(counts))
             pure = (counts > 0).sum() <= 1
         else:
-            s, q = (w * y).sum(), (w * y * y).sum()
-            pred = s / n + offset
-            var = max(q / n - (s / n) ** 2, 0.0)
-            pure = math.sqrt(var) < PURE_STD
+            pred = (w * y).sum() / n + offset
+            pure = y.max() - y.min() < PURE_RANGE
         closed = n < min_split or (pure and close_pure) or (max_depth is not None and depth >= max_depth)
         best = None
         if not closed:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +67,6 @@ LATER_SPECIMENS_FILLED_SQL = (
     " FROM blooms b CROSS JOIN m WHERE collected_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'")
 
 
-@lru_cache(maxsize=8)
 def _bayes(spark: SparkSession, data_dir: str) -> bayes.GaussianBayes:
     return bayes.fit_gaussian_bayes(labelled_complete(specimens(spark, data_dir)), MEASURES, LABEL)
 
@@ -114,7 +111,6 @@ def _bayes_predict_sql() -> str:
 SPECIES_BAYES_PREDICTIONS_SQL = _bayes_predict_sql()
 
 
-@lru_cache(maxsize=8)
 def _ovr(spark: SparkSession, data_dir: str) -> linear.LogisticModels:
     train = labelled_complete(specimens(spark, data_dir))
     classes = [r[0] for r in train.select(LABEL).distinct().orderBy(LABEL).collect()]
@@ -165,7 +161,6 @@ def _species_classes(df: DataFrame) -> list[str]:
     return [r[0] for r in df.select(LABEL).distinct().orderBy(LABEL).collect()]
 
 
-@lru_cache(maxsize=8)
 def _species_tree(spark: SparkSession, data_dir: str) -> trees.Forest:
     train = labelled_complete(specimens(spark, data_dir))
     classes = _species_classes(train)

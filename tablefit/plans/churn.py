@@ -7,8 +7,6 @@ DuckDB SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,13 +175,13 @@ def city_impurity(spark: SparkSession, data_dir: str) -> DataFrame:
     per_label = df.where(F.col("churned").isNotNull()).groupBy("city", "churned").agg(
         F.count(F.lit(1)).alias("k"))
     gini = with_group_key(per_label.groupBy("city").agg(
-        F.sum("k").alias("n_labelled"), F.sum(F.col("k") * F.col("k")).alias("sq")), ["city"])
+        F.sum("k").alias("n_labelled"), F.sum(F.col("k").cast("double") * F.col("k")).alias("sq")), ["city"])
     var = with_group_key(df.groupBy("city").agg(F.var_pop("ltv").alias("ltv_variance")), ["city"])
     out = var.join(gini.drop("city"), GROUP_KEY, "left")
     n = F.coalesce(F.col("n_labelled"), F.lit(0))
     return out.select(
         "city", n.cast("bigint").alias("n_labelled"),
-        F.when(n > 0, 1.0 - F.col("sq") / (n * n)).otherwise(F.lit(0.0)).alias("gini"),
+        F.when(n > 0, 1.0 - F.col("sq") / (n.cast("double") * n)).otherwise(F.lit(0.0)).alias("gini"),
         F.coalesce("ltv_variance", F.lit(0.0)).alias("ltv_variance"))
 
 
@@ -315,7 +313,6 @@ def _logistic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(snapshots(spark, data_dir), LOGISTIC_FEATURES + ["churned"])
 
 
-@lru_cache(maxsize=8)
 def _churn_logistic(spark: SparkSession, data_dir: str):
     from tablefit.operators.linear import fit_logistic
     rows = _logistic_rows(spark, data_dir)

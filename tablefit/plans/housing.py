@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -203,7 +201,6 @@ FROM m WHERE pa < pb AND abs(r) >= 0.5
 """
 
 
-@lru_cache(maxsize=8)
 def _linear_model(spark: SparkSession, data_dir: str) -> linear.LinearModel:
     df = linear.complete_rows(tracts(spark, data_dir), NUMERIC)
     return linear.fit_linear_regression(df, FEATURES, TARGET, lr=0.01, epochs=1000, tol=1e-6, ddof=0)
@@ -338,7 +335,6 @@ def tract_value_tree(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.col("prediction").alias("value"))
 
 
-@lru_cache(maxsize=8)
 def _tract_forest(spark: SparkSession, data_dir: str) -> trees.Forest:
     df = tracts(spark, data_dir)
     train = linear.complete_rows(df.where(F.col("tract_id") % 5 != 0), NUMERIC)

@@ -18,12 +18,17 @@ def infer_kinds(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
 
 def typed_table(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str],
                 kinds: dict[str, str]) -> DataFrame:
-    """Cleaned cells cast to the Spark type of their column's kind, kind kept in the field metadata."""
+    """Cleaned cells cast to the Spark type of their column's kind, kind kept in the field metadata.
+
+    A column of whole numbers that holds one beyond 64 bits is stored as double.
+    """
+    whole = [c for c in cols if kinds[c] == "int"]
+    largest = df.agg(*[F.max(F.abs(clean_text(c).try_cast("double"))).alias(c) for c in whole]).first() if whole else {}
     out = []
     for c in cols:
         k = kinds[c]
         cleaned = clean_text(c)
-        value = cleaned if k == "str" else cleaned.try_cast("double").cast(kind_type(k))
+        value = cleaned if k == "str" else cleaned.try_cast("double").cast("double" if k == "int" and largest[c] >= 2.0**63 else kind_type(k))
         out.append(value.alias(c, metadata={"kind": k}))
     return df.select(*id_cols, *out)
 

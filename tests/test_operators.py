@@ -42,25 +42,25 @@ def test_exact_quantiles_match_numpy_with_nulls_nan_and_repeats(spark, max_rows)
 
 
 def test_binary_and_multiclass_scores_known_answers(spark):
-    actual = [0, 0, 1, 1, 1, 0, 1, 0]
-    predicted = [0, 1, 1, 1, 0, 0, 1, 1]
+    actual = [1, 1, 1, 0, 0, 0, 0, 0, 1, 1]
+    predicted = [1, 1, 0, 0, 0, 0, 1, 0, 1, 0]
     df = spark.createDataFrame([(1, a, p) for a, p in zip(actual, predicted)], "run long, actual long, predicted long")
     conf = metrics.confusion_table(df, ["run"])
     cells = {(r["actual"], r["predicted"]): r["n"] for r in conf.collect()}
-    assert cells == {(0, 0): 2, (0, 1): 2, (1, 0): 1, (1, 1): 3}
+    assert cells == {(0, 0): 4, (0, 1): 1, (1, 0): 2, (1, 1): 3}
     scores = metrics.per_label_scores(metrics.class_counts(conf, ["run"]), ["run"])
     avg = metrics.averaged_scores(scores, ["run"]).first()
-    assert avg["accuracy"] == pytest.approx(0.625)
-    assert avg["macro_f1"] == pytest.approx(0.6291, abs=1e-4)
+    assert avg["accuracy"] == pytest.approx(0.7)
+    assert avg["macro_f1"] == pytest.approx((8 / 11 + 6 / 9) / 2)
 
-    actual = [0, 1, 2, 0, 1, 2, 0, 1, 2]
-    predicted = [0, 2, 2, 0, 0, 2, 1, 1, 0]
+    actual = [0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 2, 2]
+    predicted = [0, 0, 0, 1, 1, 1, 1, 2, 2, 2, 2, 0]
     df = spark.createDataFrame([(1, a, p) for a, p in zip(actual, predicted)], "run long, actual long, predicted long")
     conf = metrics.confusion_table(df, ["run"])
     avg = metrics.averaged_scores(metrics.per_label_scores(metrics.class_counts(conf, ["run"]), ["run"]), ["run"])
     row = avg.first()
     for name in ("accuracy", "macro_precision", "macro_recall", "macro_f1"):
-        assert row[name] == pytest.approx(0.5556, abs=1e-4)
+        assert row[name] == pytest.approx(0.75)
 
 
 def test_label_only_predicted_is_reported_but_not_averaged(spark):
@@ -77,14 +77,14 @@ def test_label_only_predicted_is_reported_but_not_averaged(spark):
 
 
 def test_regression_report_known_answers_and_constant_target(spark):
-    rows = [(1, 3.0, 2.5), (1, -0.5, 0.0), (1, 2.0, 2.0), (1, 7.0, 8.0), (2, 4.0, 4.0), (2, 4.0, 4.0),
+    rows = [(1, 1.0, 2.0), (1, 2.0, 2.0), (1, 3.0, 5.0), (1, 6.0, 5.0), (2, 4.0, 4.0), (2, 4.0, 4.0),
             (3, 4.0, 5.0), (3, 4.0, float("nan"))]
     df = spark.createDataFrame(rows, "run long, actual double, predicted double")
     got = {r["run"]: r for r in metrics.regression_report(df, ["run"]).collect()}
-    assert got[1]["mae"] == pytest.approx(0.5)
-    assert got[1]["mse"] == pytest.approx(0.375)
-    assert got[1]["rmse"] == pytest.approx(0.6124, abs=1e-4)
-    assert got[1]["r2"] == pytest.approx(0.9486, abs=1e-4)
+    assert got[1]["mae"] == pytest.approx(1.0)
+    assert got[1]["mse"] == pytest.approx(1.5)
+    assert got[1]["rmse"] == pytest.approx(1.5**0.5)
+    assert got[1]["r2"] == pytest.approx(1 - 6 / 14)
     assert got[2]["r2"] == 1.0
     assert got[3]["n"] == 1 and got[3]["r2"] == 0.0
 
