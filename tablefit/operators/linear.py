@@ -170,7 +170,7 @@ def _blocks(design: DataFrame, n_targets: int, n_rows: int):
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Column], classes: Sequence[object], *,
-                 lr: float = 0.1, epochs: int = 1000, tol: float = 1e-6, l2: float = 0.0,
+                 lr: float | Sequence[float] = 0.1, epochs: int | Sequence[int] = 1000, tol: float = 1e-6, l2: float = 0.0,
                  schedule: str = "constant", drop: float = 0.5, epochs_drop: int = 100,
                  ddof: int = 1) -> LogisticModels:
     """Binary logistic models by gradient descent from zero, one per target column.
@@ -179,7 +179,8 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
     ``0.5 * l2 * |w|^2``, taken before the update; ``w -= rate (X'(p - y) / n + l2 w)``,
     ``b -= rate mean(p - y)``. Each model stops on its own after the update of
     an epoch ``e > 0`` whose loss moved by less than ``tol``; the pass goes on
-    while any model is still running.
+    while any model is still running. ``lr`` and ``epochs`` may differ by model;
+    the rates returned are those of the first.
     """
     features = list(features)
     scaling = fit_scaling(df, features, ddof)
@@ -195,16 +196,18 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
     w = np.zeros((k, d))
     b = np.zeros(k)
     active = np.ones(k, dtype=bool)
+    lrs, limits = np.broadcast_to(lr, k).tolist(), np.broadcast_to(epochs, k).tolist()
     prev = [None] * k
     ran = [0] * k
     losses: list[list[float]] = [[] for _ in range(k)]
     rates = []
     try:
-        for e in range(epochs):
+        for e in range(max(limits)):
+            active &= np.array(limits) > e
             if not active.any():
                 break
-            rate = rate_at(e, lr, schedule, drop, epochs_drop, epochs)
-            rates.append(rate)
+            rate = [rate_at(e, lrs[j], schedule, drop, epochs_drop, limits[j]) for j in range(k)]
+            rates.append(rate[0])
             wk, bk = w.copy(), b.copy()
 
             def partial(block, wk=wk, bk=bk):
@@ -221,8 +224,8 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
             for j in range(k):
                 if not active[j]:
                     continue
-                w[j] -= rate * grad_w[j]
-                b[j] -= rate * grad_b[j]
+                w[j] -= rate[j] * grad_w[j]
+                b[j] -= rate[j] * grad_b[j]
                 losses[j].append(float(loss[j]))
                 ran[j] = e + 1
                 if prev[j] is not None and abs(loss[j] - prev[j]) < tol:

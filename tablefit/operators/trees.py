@@ -302,8 +302,9 @@ def _local_subtrees(pdf, features, clf, n_cls, max_depth, min_split, close_pure,
                         sl = np.where(ln > 0, cq - cs * cs / ln, 0.0)
                         sr = np.where(rn > 0, rq - rs * rs / rn, 0.0)
                     score = (sl + sr) / n
-                ok = (ln > 0) & (rn > 0)
-                for j in np.flatnonzero(ok):
+                ok = np.flatnonzero((ln > 0) & (rn > 0))
+                # Only scores next to the lowest can equal it once rounded.
+                for j in ok[score[ok] <= score[ok].min(initial=np.inf) + 1e-9]:
                     cand = (round(float(score[j]), 10), fi, float(xs[uniq_end[j]]))
                     if best is None or cand < best:
                         best = cand

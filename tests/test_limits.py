@@ -1,5 +1,6 @@
 """Inputs beyond sizes at which numbers, fields or sums used to break."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -48,3 +49,23 @@ def test_text_cells_of_numbers_are_numeric_features(spark):
     result = auto_fit(df, "income", "id", families={"tree": [{"max_depth": 2}, {"max_depth": "wrong"}], "broken": [{}]})
     assert result["feature_names"] == ["age"] and result["best_family"] == "tree" and result["holdout_score"] > 0.8
     assert [b["error"] is None for b in result["leaderboard"]] == [True, False]
+
+
+def test_neighbours_in_blocks_equal_brute_force_with_twenty_dimensions(spark):
+    draw = random.Random(8)
+    rows = [(i, *[float(draw.randint(0, 3)) for _ in range(20)], i % 3) for i in range(260)]
+    dims = [f"d{k}" for k in range(20)]
+    df = spark.createDataFrame(rows, f"id long, {', '.join(f'{d} double' for d in dims)}, y int")
+    found = neighbors.nearest_in_blocks(df.where("id < 60"), df.where("id >= 60"), "id", dims, 4, "y", block=50).collect()
+    for query in rows[:60]:
+        near = sorted((round(math.dist(query[1:21], r[1:21]), 9), r[0], r[21]) for r in rows[60:])[:4]
+        assert sorted((r["rank"], r["distance"], r["train_id"], r["y"]) for r in found if r["query_id"] == query[0]) == [
+            (k + 1, *expected) for k, expected in enumerate(near)]
+
+
+def test_model_search_keeps_text_columns_of_many_values(spark):
+    rows = [(i, f"street {i % 150}", "ab"[i % 2], "yes" if i % 2 else "no") for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, street string, letter string, answer string")
+    result = auto_fit(df, "answer", "id", families={"tree": [{"max_depth": 1}, {"max_depth": 3}], "knn": [{"k": 3}]})
+    assert result["feature_names"] == ["letter_a", "letter_b", "street"]
+    assert result["holdout_score"] == 1.0
