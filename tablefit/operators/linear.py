@@ -6,7 +6,7 @@ so **one** Spark aggregate determines every epoch; the loop runs on a
 ``d x d`` matrix on the Spark driver.
 
 Logistic regression has no such summary. Each epoch is one Spark pass that
-sums gradients and losses over cached NumPy blocks (one per partition); only
+sums gradients and losses over cached NumPy blocks; only
 the weight vector travels to the tasks and only ``d + 2`` numbers per model
 come back. Several binary models (one-vs-rest classes) advance in the same
 pass.
@@ -15,10 +15,13 @@ pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from tablefit.functions import number_or_null
 from tablefit.operators.features import Scaling
 
 # Rows per cached block used by the logistic passes.
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 100_000
 
 
 def rate_at(epoch: int, lr: float, schedule: str = "constant", drop: float = 0.5, epochs_drop: int = 100,
@@ -50,6 +53,7 @@ class LinearModel:
     n_epochs: int
     losses: list[float] = field(default_factory=list)
     rates: list[float] = field(default_factory=list)
+    clipped: list[int] = field(default_factory=list)
 
     def prediction(self) -> Column:
         """``sum(weight * standardised feature) + bias`` as one expression."""
@@ -76,42 +80,51 @@ def fit_scaling(df: DataFrame, cols: Sequence[str], ddof: int) -> Scaling:
     return fit_standard(df, cols, ddof=ddof)
 
 
+def cross_products(df: DataFrame) -> np.ndarray:
+    """``X'X`` of the columns of ``df``, all present doubles: summed per task, then by cell, whatever the width."""
+    d = len(df.columns)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((d, d))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            total += x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(d * d)), pa.array(total.ravel())], ["cell", "value"])
+
+    total = np.zeros(d * d)
+    for cell, value in df.mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect():
+        total[cell] = value
+    return total.reshape(d, d)
+
+
 def fit_linear_regression(df: DataFrame, features: Sequence[str], target: str, *, lr: float = 0.01,
                           epochs: int = 1000, tol: float = 1e-6, schedule: str = "constant",
-                          drop: float = 0.5, epochs_drop: int = 100, ddof: int = 0) -> LinearModel:
+                          drop: float = 0.5, epochs_drop: int = 100, ddof: int = 0,
+                          clip: float | None = None) -> LinearModel:
     """Gradient descent on mean squared error over standardised features, from zero.
 
     Per epoch ``e``: ``err = Xw + b - y``; ``loss_e = mean(err^2)`` (before the
     update); ``w -= rate (2/n) X'err``; ``b -= rate (2/n) sum(err)``. Stops after
     the update of an epoch ``e > 0`` whose loss moved by less than ``tol``.
+    With ``clip`` each component of the gradient is first cut to the range from
+    ``-clip`` to ``clip``; ``clipped`` counts those cut in each epoch.
     Rows must be complete; the target is centred before the moments are taken.
     """
     features = list(features)
     scaling = fit_scaling(df, features, ddof)
     y_mean = df.agg(F.avg(number_or_null(target))).first()[0]
+    if y_mean is None:
+        raise ValueError("no complete rows to fit")
     scaled = scaling.expressions()
     xs = [scaled[f].alias(f"_x{i}") for i, f in enumerate(features)]
     design = df.select(*xs, (number_or_null(target) - F.lit(y_mean)).alias("_y"))
     d = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sy"), F.sum(F.col("_y") * F.col("_y")).alias("yy")]
-    for i in range(d):
-        aggs += [F.sum(f"_x{i}").alias(f"s{i}"), F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"c{i}")]
-        for j in range(i, d):
-            aggs.append(F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"a{i}_{j}"))
-    row = design.agg(*aggs).first()
-    n = float(row["n"])
-    if n == 0:
-        raise ValueError("no complete rows to fit")
-    a = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            a[i, j] = a[j, i] = row[f"a{i}_{j}"]
-    s = np.array([row[f"s{i}"] for i in range(d)], dtype=float)
-    c = np.array([row[f"c{i}"] for i in range(d)], dtype=float)
-    sy, yy = float(row["sy"]), float(row["yy"])
+    products = cross_products(design.withColumn("_one", F.lit(1.0)))
+    a, c, s = products[:d, :d], products[:d, d], products[:d, d + 1]
+    yy, sy, n = products[d, d], products[d, d + 1], products[d + 1, d + 1]
     w = np.zeros(d)
     beta = -float(y_mean)
-    losses, rates = [], []
+    losses, rates, clipped = [], [], []
     prev = None
     ran = 0
     for e in range(epochs):
@@ -119,6 +132,9 @@ def fit_linear_regression(df: DataFrame, features: Sequence[str], target: str, *
         loss = (w @ a @ w + 2 * beta * (s @ w) - 2 * (w @ c) + n * beta * beta - 2 * beta * sy + yy) / n
         gw = (2.0 / n) * (a @ w + beta * s - c)
         gb = (2.0 / n) * (s @ w + n * beta - sy)
+        if clip is not None:
+            clipped.append(int((np.abs(gw) > clip).sum() + (abs(gb) > clip)))
+            gw, gb = np.clip(gw, -clip, clip), np.clip(gb, -clip, clip)
         w = w - rate * gw
         beta = beta - rate * gb
         losses.append(float(loss))
@@ -127,7 +143,7 @@ def fit_linear_regression(df: DataFrame, features: Sequence[str], target: str, *
         if prev is not None and abs(loss - prev) < tol:
             break
         prev = loss
-    return LinearModel(features, [float(x) for x in w], float(beta + y_mean), scaling, ran, losses, rates)
+    return LinearModel(features, [float(x) for x in w], float(beta + y_mean), scaling, ran, losses, rates, clipped)
 
 
 @dataclass(frozen=True)
@@ -155,18 +171,17 @@ class LogisticModels:
         return out
 
 
-def _blocks(design: DataFrame, n_targets: int, n_rows: int):
-    """Cache the design as one NumPy block per partition; partitions scale with the row count."""
-    n_parts = max(1, math.ceil(n_rows / ROWS_PER_BLOCK))
-    d = len(design.columns) - n_targets
+def cached_blocks(rows: DataFrame, build: Callable[[pa.Table], object], n_rows: int) -> RDD:
+    """What ``build`` makes of the rows of each block, cached for many passes; their number grows with the rows."""
 
-    def to_block(rows):
-        arr = np.array([tuple(r) for r in rows], dtype=float)
-        if arr.size:
-            yield arr[:, :d].copy(), arr[:, d:].copy()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            table = pa.Table.from_batches(batches)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(build(table))], pa.binary())], ["block"])
 
-    rdd = design.repartition(n_parts).rdd.mapPartitions(to_block).cache()
-    return rdd
+    dealt = rows.repartition(max(1, math.ceil(n_rows / ROWS_PER_BLOCK)))
+    return dealt.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0])).cache()
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Column], classes: Sequence[object], *,
@@ -191,8 +206,13 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
     n_rows = design.count()
     if n_rows == 0:
         raise ValueError("no rows to fit")
-    blocks = _blocks(design, k, n_rows)
     d = len(features)
+
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        cells = np.column_stack([c.to_numpy() for c in table.columns])
+        return cells[:, :d].copy(), cells[:, d:].copy()
+
+    blocks = cached_blocks(design, columns, n_rows)
     w = np.zeros((k, d))
     b = np.zeros(k)
     active = np.ones(k, dtype=bool)

@@ -15,7 +15,7 @@ from tablefit.sources import read_table
 TABLE = "blooms"
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 LABEL = "species"
-CUTOFF = "2026-01-01 00:00:00"
+CUTOFF = "2026-01-01 00:00:00+00:00"
 
 
 def specimens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,23 +209,53 @@ def species_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, n_splits bigint, importance double")
 
 
+FOREST_TREES = 100
+
+
+def _species_forest(train: DataFrame) -> tuple[trees.Forest, DataFrame]:
+    """A bagged forest of exact Gini trees (seed 42), and which training row each tree drew."""
+    classes = _species_classes(train)
+    subsets = selection.feature_subsets(MEASURES, FOREST_TREES, 2, 42)
+    drawn = selection.bootstrap_weights(train, "specimen_id", FOREST_TREES, 42)
+    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
+    rows = drawn.select("tree_id", F.col("weight").cast("double").alias("w"), *MEASURES, idx.cast("int").alias("y"))
+    return trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets), drawn.select("tree_id", "specimen_id")
+
+
+def _most_votes(forest: trees.Forest, routed: DataFrame) -> DataFrame:
+    """The species that most trees vote for, ties to the smallest name, with all votes of the specimen."""
+    votes = routed.groupBy("specimen_id", "prediction").agg(F.count(F.lit(1)).alias("v"))
+    best = votes.groupBy("specimen_id").agg(
+        F.min(F.struct((-F.col("v")).alias("v"), "prediction")).alias("best"), F.sum("v").alias("votes"))
+    return best.select("specimen_id", _class_name(forest.classes, "best.prediction").alias("species"), "votes")
+
+
 def later_species_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Species of later specimens by hard vote of a 100-tree bagged forest of exact Gini trees (seed 42)."""
+    """Species of later specimens by hard vote of a 100-tree bagged forest of exact Gini trees."""
     df = specimens(spark, data_dir)
     cutoff = F.to_timestamp(F.lit(CUTOFF))
-    train = labelled_complete(df.where(F.col("collected_at") < cutoff))
+    forest, _ = _species_forest(labelled_complete(df.where(F.col("collected_at") < cutoff)))
     scored = linear.complete_rows(df.where(F.col("collected_at") >= cutoff), MEASURES)
-    classes = _species_classes(train)
-    n_trees, seed = 100, 42
-    subsets = selection.feature_subsets(MEASURES, n_trees, 2, seed)
-    drawn = selection.bootstrap_weights(train, "specimen_id", n_trees, seed)
-    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
-    rows = drawn.select("tree_id", F.col("weight").cast("double").alias("w"), *MEASURES, idx.cast("int").alias("y"))
-    forest = trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets)
-    votes = trees.route(forest, scored, "specimen_id").groupBy("specimen_id", "prediction").agg(
-        F.count(F.lit(1)).alias("v"))
-    best = first_by_order(votes, ["specimen_id"], [-F.col("v"), F.col("prediction")], ["prediction"])
-    return best.select("specimen_id", _class_name(classes, "prediction").alias("species"))
+    return _most_votes(forest, trees.route(forest, scored, "specimen_id")).select("specimen_id", "species")
+
+
+def out_of_bag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the species forest where each training specimen is judged only by trees that did not draw it.
+
+    Checks the forest without giving up rows for a hold-out. No training rows
+    give counts of 0 and no accuracy.
+    """
+    df = specimens(spark, data_dir)
+    train = labelled_complete(df.where(F.col("collected_at") < F.to_timestamp(F.lit(CUTOFF)))).select("specimen_id", *MEASURES, LABEL)
+    result = "n_rows bigint, n_voted bigint, mean_votes double, accuracy double"
+    if train.isEmpty():
+        return spark.createDataFrame([(0, 0, None, None)], result)
+    forest, drawn = _species_forest(train)
+    unseen = trees.route(forest, train, "specimen_id").join(drawn, ["tree_id", "specimen_id"], "left_anti")
+    judged = train.select("specimen_id", F.col(LABEL).alias("own")).join(_most_votes(forest, unseen), "specimen_id", "left")
+    return judged.agg(F.count(F.lit(1)).alias("n_rows"), F.count("votes").alias("n_voted"),
+                      (F.coalesce(F.sum("votes"), F.lit(0)) / F.count(F.lit(1))).alias("mean_votes"),
+                      F.avg((F.col("species") == F.col("own")).cast("double")).alias("accuracy"))
 
 
 def _unlabelled(df: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions import number_or_null
 from tablefit.functions.sql_text import num_sql
 from tablefit.operators import features, linear, neighbors, profile, selection, trees
+from tablefit.session import scratch_path
 from tablefit.sources import read_table
 
 TABLE = "housing_tracts"
@@ -213,6 +216,20 @@ def linear_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, weight double, n_epochs int")
 
 
+def clipped_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every epoch of a linear value model with clipped gradients and a cosine rate; the fitted terms are written out.
+
+    Clipping keeps the first steps small while the bias is still far from the
+    mean value, and the falling rate settles the weights.
+    """
+    df = linear.complete_rows(tracts(spark, data_dir), NUMERIC)
+    model = linear.fit_linear_regression(df, FEATURES, TARGET, lr=0.05, epochs=1000, schedule="cosine", clip=5.0)
+    spark.createDataFrame(model.terms(), "term string, weight double").write.parquet(
+        scratch_path(spark, f"clipped-value-model-{uuid.uuid4().hex}"))
+    return spark.createDataFrame(list(zip(range(model.n_epochs), model.rates, model.losses, model.clipped)),
+                                 "epoch int, lr double, loss double, n_clipped int")
+
+
 def linear_value_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted median value of every tract with all features present."""
     model = _linear_model(spark, data_dir)
