@@ -187,18 +187,19 @@ def cached_blocks(rows: DataFrame, build: Callable[[pa.Table], object], n_rows:
 def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Column], classes: Sequence[object], *,
                  lr: float | Sequence[float] = 0.1, epochs: int | Sequence[int] = 1000, tol: float = 1e-6, l2: float = 0.0,
                  schedule: str = "constant", drop: float = 0.5, epochs_drop: int = 100,
-                 ddof: int = 1) -> LogisticModels:
+                 ddof: int | None = 1) -> LogisticModels:
     """Binary logistic models by gradient descent from zero, one per target column.
 
     Loss is the mean cross-entropy with 1e-12 inside the logs plus
     ``0.5 * l2 * |w|^2``, taken before the update; ``w -= rate (X'(p - y) / n + l2 w)``,
     ``b -= rate mean(p - y)``. Each model stops on its own after the update of
     an epoch ``e > 0`` whose loss moved by less than ``tol``; the pass goes on
-    while any model is still running. ``lr`` and ``epochs`` may differ by model;
+    while any model is still running. Without ``ddof`` the features are taken as
+    they are, not standardised. ``lr`` and ``epochs`` may differ by model;
     the rates returned are those of the first.
     """
     features = list(features)
-    scaling = fit_scaling(df, features, ddof)
+    scaling = Scaling(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)) if ddof is None else fit_scaling(df, features, ddof)
     scaled = scaling.expressions()
     k = len(targets)
     design = df.select(*[scaled[f].alias(f"_x{i}") for i, f in enumerate(features)],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tablefit.functions.sql_text import num_sql
 from tablefit.operators import bayes, features, linear, neighbors, selection, trees
 from tablefit.operators.ordered import GROUP_KEY, exact_quantiles, first_by_order, quantile_columns, with_group_key
 from tablefit.operators.profile import numeric_long
+from tablefit.session import scratch_path
 from tablefit.sources import read_table
 
 TABLE = "blooms"
@@ -394,8 +397,8 @@ def _summary(scores: list[float]) -> tuple[float, float]:
 def species_knn_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated choice of k in 3, 5, 7 for a KNN species vote.
 
-    The chosen setting is refitted on all rows; for a neighbour vote the refit
-    model is the full labelled table itself.
+    The chosen setting is refitted on all rows and written out: for a neighbour
+    vote that is the whole labelled table with the chosen k.
     """
     ks = [3, 5, 7]
     folds = _species_fold_scores(spark, data_dir, ks)
@@ -407,6 +410,8 @@ def species_knn_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         if best is None or mean > best:
             best = mean
     winner = max(i for i, f in enumerate(flags) if f)
+    labelled_complete(specimens(spark, data_dir)).select("specimen_id", *MEASURES, LABEL, F.lit(ks[winner]).alias("k")).write.parquet(
+        scratch_path(spark, f"species-neighbours-{uuid.uuid4().hex}"))
     return spark.createDataFrame([(k, m, s, fs, i == winner) for i, (k, m, s, fs) in enumerate(stats)],
                                  "k int, mean_score double, std_score double, fold_scores array<double>, "
                                  "is_best boolean")

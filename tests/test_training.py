@@ -8,7 +8,7 @@ import pytest
 
 from tablefit.operators import linear
 from tablefit.operators.backtest import monthly_backtest
-from tablefit.plans import blooms
+from tablefit.plans import blooms, modelling, passengers
 
 
 def plain_month(rows, month):
@@ -91,3 +91,28 @@ def test_out_of_bag_accuracy(spark, small_dir):
     assert row["n_voted"] == row["n_rows"] > 0
     assert abs(row["mean_votes"] - 100 / math.e) < 2
     assert row["accuracy"] > 0.8
+
+
+def test_survival_settings_equal_plain_fits(spark, small_dir):
+    found = {(r["family"], r["params"]): r for r in modelling.survival_settings_compared(spark, small_dir).collect()}
+    assert len(found) == 4 + 3 + 3 + 4 + 1
+    cells = passengers.manifest_features(spark, small_dir).toPandas().pivot(index="passenger_id", columns="feature", values="value")
+    survived = passengers.manifest(spark, small_dir).select("passenger_id", "survived").toPandas().set_index("passenger_id")["survived"]
+    x, y = cells.sort_index().to_numpy(), survived.sort_index().to_numpy()
+    near, logistic = [], []
+    for held in np.array_split(np.arange(len(y)), 3):
+        kept = np.setdiff1d(np.arange(len(y)), held)
+        apart = np.round(np.sqrt(((x[held][:, None] - x[kept]) ** 2).sum(2)), 9)
+        votes = y[kept][np.argsort(apart, axis=1, kind="stable")[:, :5]].sum(1)
+        near.append(np.mean((votes > 2) == y[held]))
+        w, b, before = np.zeros(x.shape[1]), 0.0, np.inf
+        for _ in range(500):
+            p = 1 / (1 + np.exp(-(x[kept] @ w + b)))
+            loss = -np.mean(np.log(np.where(y[kept] == 1, p, 1 - p) + 1e-12))
+            w, b = w - 0.1 * x[kept].T @ (p - y[kept]) / len(kept), b - 0.1 * np.mean(p - y[kept])
+            if abs(loss - before) < 1e-6:
+                break
+            before = loss
+        logistic.append(np.mean((x[held] @ w + b > 0) == y[held]))
+    assert found["knn", "k=5"]["fold_scores"] == pytest.approx(near)
+    assert found["logistic", "lr=0.1,max_iters=500"]["fold_scores"] == pytest.approx(logistic)
