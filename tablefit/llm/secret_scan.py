@@ -1,15 +1,20 @@
 """Find passwords, access keys and other secrets in texts.
 
-Fixed rules find the usual forms. Beyond them, every longer token of letters
-and digits is a candidate: a character convolutional network reads it together
-with its surroundings and adds it where it looks like the findings the network
-was trained on. Its output is calibrated on findings held back from training,
-where the threshold of one half is lowered if it misses too many of them.
+Fixed rules find the usual forms. Besides, every token of eight characters or
+more is a candidate, ordinary words included: a character convolutional network
+reads it together with its surroundings and reports it where it looks like a
+secret, whether or not a rule finds it too. The network learns from what the
+rules find and from random keys put in the place of other tokens, so that it
+also works on corpora with few secrets. Its output is calibrated on findings
+held back from training, where the threshold of one half is lowered if it
+misses too many of them.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,36 +32,56 @@ RULES = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 LEARNT = "learnt"
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 8
+CANDIDATE = re.compile(rf"[\w.@+/=!#$%&*~^-]{{{LEAST_LENGTH},}}")
+KEY_ALPHABETS = [b"0123456789abcdef", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"]
 KEYWORD = re.compile(r"password|passwd|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 
 BEFORE, WINDOW = 24, 96
-FINDINGS_PER_CLASS = 2000
+#: Marks the characters of a token in its window by their highest bit.
+TOKEN_CODES = bytes(128 | code for code in range(256))
+FINDINGS_PER_CLASS = 8000
+RANDOM_KEYS = 2000
+TEXTS_AT_ONCE = 200
 LEAST_FINDINGS = 20
 LEAST_RECALL = 0.95
 USUAL_THRESHOLD = 0.5
-SYMBOLS, WIDTH, FILTERS, SPAN = 130, 8, 16, 5
+SYMBOLS, WIDTH, FILTERS, SPAN = 256, 8, 16, 5
 
 
-def rule_spans(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) by start, then in the order of the kinds."""
+def rule_findings(text: str) -> list[tuple[int, int, int, str, int]]:
+    """(start, order of the kind, end, kind, start of the secret itself), sorted."""
     found = []
     for order, (kind, (pattern, group, least)) in enumerate(RULES.items()):
         if kind != "assign" or KEYWORD.search(text):
-            found += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+            found += [(m.start(), order, m.end(), kind, m.start(group)) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
+    return sorted(found)
+
+
+def rule_spans(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) by start, then in the order of the kinds."""
+    return [(start, end, kind) for start, _, end, kind, _ in rule_findings(text)]
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Long tokens with a digit and a letter."""
-    return [m.span() for m in CANDIDATE.finditer(text) if not m[0].isalpha() and not m[0].isdigit() and re.search(r"\d", m[0]) and re.search("[A-Za-z]", m[0])]
+    """Tokens of at least eight characters, without full stops at their end."""
+    spans = [(m.start(), m.start() + len(m[0].rstrip("."))) for m in CANDIDATE.finditer(text)]
+    return [(start, end) for start, end in spans if end - start >= LEAST_LENGTH]
 
 
-def window(text: str, start: int) -> bytes:
-    """The characters around a candidate, one byte each; 0 is outside the text and 1 beyond ASCII."""
-    before = text[max(0, start - BEFORE) : start]
-    around = before.rjust(BEFORE, "\0") + text[start : start + WINDOW - BEFORE].ljust(WINDOW - BEFORE, "\0")
-    return around.encode("ascii", "replace").replace(b"?", b"\1")
+def windows_of(text: str, spans: list[tuple[int, int]]) -> list[bytes]:
+    """The characters around each candidate, one byte each; 0 is outside the text and 1 beyond ASCII.
+
+    Those of the candidate itself are marked, so that a key beside a word does
+    not make the word a secret.
+    """
+    codes = b"\0" * BEFORE + text.encode("ascii", "replace").replace(b"?", b"\1") + b"\0" * WINDOW if spans else b""
+    return [(codes[start : start + BEFORE] + codes[start + BEFORE : end + BEFORE].translate(TOKEN_CODES) + codes[end + BEFORE : start + WINDOW])[:WINDOW] for start, end in spans]
+
+
+def window(text: str, start: int, end: int | None = None) -> bytes:
+    """The window of one candidate, which goes on to the end of the text if ``end`` is not given."""
+    return windows_of(text, [(start, len(text) if end is None else end)])[0]
 
 
 @dataclass
@@ -79,8 +104,22 @@ class Network:
         highest = np.maximum(np.take_along_axis(active, at[:, None], axis=1)[:, 0], 0)
         return places, at, highest, highest @ self.output[:-1] + self.output[-1]
 
+    def scores(self, windows: list[bytes]) -> list[np.ndarray]:
+        """The last output of ``forward``, from what each character and pair of characters adds to a filter."""
+        one = (self.characters @ self.filters.reshape(WIDTH, SPAN, FILTERS).transpose(1, 0, 2)).astype(np.float32)
+        first, second = [(one[k][:, None] + one[k + 1]).reshape(-1, FILTERS) for k in (0, 2)]
+        last, parts, places = one[4] + self.filter_bias.astype(np.float32), [], WINDOW - SPAN + 1
+        for k in range(0, len(windows), 64):
+            codes = as_codes(windows[k : k + 64]).T.astype(np.intp, order="C")
+            pairs = codes[:-1] * SYMBOLS + codes[1:]
+            active = first.take(pairs[:places], axis=0, mode="clip")
+            active += second.take(pairs[2 : places + 2], axis=0, mode="clip")
+            active += last.take(codes[4:], axis=0, mode="clip")
+            parts.append(np.maximum(active.max(axis=0), 0) @ self.output[:-1] + self.output[-1])
+        return parts
+
     def probability(self, windows: list[bytes]) -> np.ndarray:
-        parts = [self.forward(as_codes(windows[k : k + 512]))[3] for k in range(0, len(windows), 512)]
+        parts = self.scores(windows)
         return 1 / (1 + np.exp(-np.clip(self.scale * np.concatenate([np.zeros(0), *parts]) + self.shift, -30, 30)))
 
 
@@ -131,52 +170,77 @@ def fitted_network(windows: list[bytes], target: np.ndarray, epochs: int = 12, s
     return network
 
 
-def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Windows around tokens in the texts: secret (a rule confirms it) and window.
+def with_random_key(around: bytes, draw: np.random.Generator) -> bytes:
+    """A window with a random key in the place of its token."""
+    key = bytes(draw.choice(np.frombuffer(KEY_ALPHABETS[draw.integers(len(KEY_ALPHABETS))], np.uint8), draw.integers(12, 65)))
+    return (around[:BEFORE] + key.translate(TOKEN_CODES) + around[BEFORE:].lstrip(TOKEN_CODES)).ljust(WINDOW)[:WINDOW]
+
 
-    In about half of them the text before the token is blanked, so that the
-    network learns the form of secrets and not just the rules' keywords.
+def labelled_findings(docs: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> DataFrame:
+    """Windows around tokens in the texts: secret (a rule confirms it), word (letters only, and small ones after the first), place and window.
+
+    Every task returns the ``per_class`` windows of each label that come first
+    by ``place``, a hash. In about half of them the text before the token is
+    blanked, so that the network learns the form of secrets and not just the
+    rules' keywords.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, bounds = defaultdict(set), defaultdict(lambda: 1 << 32)
         for batch in batches:
-            rows = []
             for text in batch["text"].to_pylist():
-                found = rule_spans(text or "")
-                covered = [(start, end) for start, end, _ in found]
-                for start, end in candidates(text or ""):
-                    secret = any(a < end and start < b for a, b in covered)
-                    around = window(text, start)
+                covered = [(start, end) for _, _, end, _, start in rule_findings(text or "")]
+                spans = candidates(text or "")
+                for (start, end), around in zip(spans, windows_of(text, spans)):
+                    secret = bool(covered) and any(a < end and start < b for a, b in covered)
                     if around[BEFORE] % 2:
                         around = b" " * BEFORE + around[BEFORE:]
-                    rows.append((secret, around))
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.bool_()), pa.array([r[1] for r in rows], pa.binary())], ["secret", "window"])
+                    place, kind = zlib.crc32(around), (secret, text[start:end].isalpha() and text[start + 1 : end].islower())
+                    if place <= bounds[kind]:
+                        kept[kind].add((place, around))
+                        if len(kept[kind]) > 2 * per_class:
+                            kept[kind] = set(sorted(kept[kind])[:per_class])
+                            bounds[kind] = max(kept[kind])[0]
+        rows = [(*kind, *own) for kind, found in kept.items() for own in sorted(found)[:per_class]]
+        kinds = {"secret": pa.bool_(), "word": pa.bool_(), "place": pa.int64(), "window": pa.binary()}
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], [*kinds])
 
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(label, "secret boolean, window binary")
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(label, "secret boolean, word boolean, place long, window binary")
 
 
 def train(findings: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> Network | None:
-    """Fit a network to up to ``per_class`` findings of each label, chosen by hash; None if a label has fewer than 20."""
-    windows, target = [], []
-    for secret in (True, False):
-        own = findings.where(F.col("secret") == secret).select("window").distinct().orderBy(F.xxhash64("window"), "window").limit(per_class).collect()
-        if len(own) < LEAST_FINDINGS:
-            return None
-        windows += [bytes(r.window) for r in own]
-        target += [float(secret)] * len(own)
-    return fitted_network(windows, np.array(target))
+    """Fit a network to up to ``per_class`` secrets, other tokens and words, and to random keys; None if fewer than 20 are no secrets.
+
+    Secrets that no rule finds are among the other tokens. A network fitted to
+    the other half of these leaves them out before the last fit.
+    """
+    chosen = lambda which: [bytes(r.window) for r in findings.where(which).select("place", "window").distinct().orderBy("place", "window").limit(per_class).collect()]
+    others = chosen("not secret and not word") + chosen("not secret and word")
+    if len(others) < LEAST_FINDINGS:
+        return None
+    draw = np.random.default_rng(0)
+    true = chosen("secret") + [with_random_key(others[k], draw) for k in draw.integers(len(others), size=RANDOM_KEYS)]
+    fitted = lambda tokens, **options: fitted_network(true + tokens, np.repeat([1.0, 0.0], [len(true), len(tokens)]), **options)
+    halves = others[::2], others[1::2]
+    plain = []
+    for half, rest in (halves, halves[::-1]):
+        network = fitted(rest, epochs=5)
+        plain += [around for around, chance in zip(half, network.probability(half)) if chance < network.threshold]
+    return fitted(plain)
 
 
 def spans_of(texts: list[str | None], network: Network | None) -> list[list[tuple[int, int, str]]]:
-    """All spans of each text: those of the rules, and candidates elsewhere that the network accepts."""
+    """All spans of each text: those of the rules, and every candidate that the network accepts."""
     found = [rule_spans(text or "") for text in texts]
     if network is None:
         return found
-    open_ = [(k, start, end) for k, text in enumerate(texts) for start, end in candidates(text or "") if not any(a < end and start < b for a, b, _ in found[k])]
-    accepted = network.probability([window(texts[k], start) for k, start, _ in open_]) >= network.threshold
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        tokens = [candidates(text or "") for text in texts[at : at + TEXTS_AT_ONCE]]
+        chances = network.probability([around for text, own in zip(texts[at:], tokens) for around in windows_of(text, own)])
+        first = np.cumsum([0, *map(len, tokens)])
+        for i in np.flatnonzero(chances >= network.threshold):
+            k = int(np.searchsorted(first, i, "right")) - 1
+            found[at + k].append((*tokens[k][i - first[k]], LEARNT))
     kinds = [*RULES, LEARNT]
-    for (k, start, end), secret in zip(open_, accepted):
-        if secret:
-            found[k].append((start, end, LEARNT))
     return [sorted(own, key=lambda span: (span[0], kinds.index(span[2]))) for own in found]
 
 

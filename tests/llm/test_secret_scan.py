@@ -47,6 +47,19 @@ def test_learnt_spans_join_those_of_rules(spark):
     assert not any(re.search("token = ", r.text or "") for r in clean.values())
 
 
+def test_network_learns_from_plain_prose_and_reads_every_token(spark):
+    draw = random.Random(4)
+    prose = lambda: " ".join(token(draw, LETTERS, draw.randint(3, 12)).capitalize() for _ in range(60)) + f" {token(draw, LETTERS, 6)}.{draw.randint(10, 99)}@example.com."
+    key, short = token(draw, HEX + LETTERS.upper(), 30), token(draw, HEX + LETTERS.upper(), 14)
+    rows = [(k, prose()) for k in range(200)] + [(500, f"we wrote {key} and {short} on the wall"), (501, f"token = {key}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    network = train(labelled_findings(docs))
+    found = {r.doc_id: [(s.start, s.end, s.kind) for s in r.spans] for r in secrets(docs, network).collect()}
+    assert found[500] == [(9, 39, "learnt"), (44, 58, "learnt")]
+    assert found[501] == [(0, 38, "assign"), (8, 38, "learnt")]
+    assert sum(map(len, found.values())) < 4 + 20
+
+
 def test_overlapping_spans_are_replaced_once():
     assert redacted("ab token=abcdef cd", [(3, 15, "assign"), (9, 15, "hex")]) == "ab [SECRET] cd"
 
