@@ -2,8 +2,8 @@
 
 Each line is normalised (lower case, letters only) and hashed together with its
 host. A line is boilerplate when more than ``most_documents`` documents of the
-host hold it and these documents differ in length: copies of one text share all
-their lines, but also their length, and are left for the deduplication step.
+host hold it. Documents with the same text count once: copies of one text are
+left for the deduplication step.
 A document is rejected when it is too short, repeats itself too much, or loses
 most of its words with its boilerplate lines.
 """
@@ -21,7 +21,6 @@ WINDOW = 5
 MIN_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_DOCUMENTS = 30
-MOST_LENGTH_CLASSES = 8
 LEAST_SHARE_LEFT = 0.2
 SYMBOLS = "#*$%&|<>"
 
@@ -81,12 +80,10 @@ def boilerplate(keyed: DataFrame) -> DataFrame:
     normal = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
     line_of_host = lambda line: F.when(normal(line) != "", F.xxhash64("source", normal(line)))
     split = F.split("text", "\n")
-    length_class = F.floor(4 * F.log2(F.octet_length("text") + 1)).cast("int") % 63
     frequent = (
-        keyed.select(length_class.alias("length_class"), F.explode(F.array_distinct(F.transform(split, line_of_host))).alias("line"))
-        .where("line is not null").groupBy("line")
-        .agg(F.count(F.lit(1)).alias("documents"), F.bit_or(F.expr("shiftleft(1L, length_class)")).alias("classes"))
-        .where((F.col("documents") > MOST_DOCUMENTS) & (F.bit_count("classes") > MOST_LENGTH_CLASSES)).select("line"))
+        keyed.select(F.xxhash64("text").alias("content"), F.explode(F.array_distinct(F.transform(split, line_of_host))).alias("line"))
+        .where("line is not null").groupBy("line").agg(F.count_distinct("content").alias("documents"))
+        .where(F.col("documents") > MOST_DOCUMENTS).select("line"))
     own = F.transform(split, lambda line: F.struct(line_of_host(line).alias("line"), F.size(words_of(line)).alias("words")))
     found = keyed.select("key", F.posexplode(own).alias("at", "own")).where("own.line is not null").select("key", "own.line", F.struct("at", "own.words").alias("found"))
     return found.join(frequent, "line").groupBy("key").agg(F.collect_set("found").alias("found")).select(

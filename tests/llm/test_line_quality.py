@@ -45,6 +45,16 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert kept[200].text == own(999, 50) + "\n" + own(998, 40) and notice in kept[300].text
 
 
+def page(k):
+    return " ".join(f"{chr(97 + k // 676)}{chr(97 + k // 26 % 26)}{chr(97 + k % 26)}{chr(97 + i)}" for i in range(20))
+
+
+def test_notice_on_pages_of_one_length_goes(spark):
+    rows = [(k, f"{page(k)}\nAll rights reserved by the owner", "a") for k in range(40)]
+    kept = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {k: page(k) for k in range(40)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judged(docs).count() == 0 and without_boilerplate(docs).columns == docs.columns
