@@ -1,9 +1,9 @@
 """Quality rules: drop lines that too many documents of a host share, and documents with little else.
 
 Each line is normalised (lower case, letters only) and hashed together with its
-host. A line is boilerplate when more than ``most_documents`` documents of the
-host hold it. Documents with the same text count once: copies of one text are
-left for the deduplication step.
+host. A line of some length is boilerplate when more than a hundredth of the
+host's documents hold it, and more than 30. Documents with the same text count
+once: copies of one text are left for the deduplication step.
 A document is rejected when it is too short, repeats itself too much, or loses
 most of its words with its boilerplate lines.
 """
@@ -21,6 +21,9 @@ WINDOW = 5
 MIN_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_DOCUMENTS = 30
+MOST_SHARE = 0.01
+#: Three words, or twenty characters for scripts that do not part words.
+LONG_ENOUGH = r"\S \S+ \S|.{20}"
 LEAST_SHARE_LEFT = 0.2
 SYMBOLS = "#*$%&|<>"
 
@@ -78,12 +81,15 @@ def with_key(docs: DataFrame) -> DataFrame:
 def boilerplate(keyed: DataFrame) -> DataFrame:
     """Per document key: the numbers of its boilerplate lines and the words these hold."""
     normal = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
-    line_of_host = lambda line: F.when(normal(line) != "", F.xxhash64("source", normal(line)))
+    line_of_host = lambda line: bound(normal(line), lambda text: F.when(text.rlike(LONG_ENOUGH), F.xxhash64("source", text)))
     split = F.split("text", "\n")
-    frequent = (
-        keyed.select(F.xxhash64("text").alias("content"), F.explode(F.array_distinct(F.transform(split, line_of_host))).alias("line"))
-        .where("line is not null").groupBy("line").agg(F.count_distinct("content").alias("documents"))
-        .where(F.col("documents") > MOST_DOCUMENTS).select("line"))
+    # The empty line stands for the host: every document holds it once.
+    host = F.xxhash64("source", F.lit(""))
+    counts = (
+        keyed.select(host.alias("host"), F.xxhash64("text").alias("content"), F.explode(F.array_distinct(F.concat(F.array(host), F.transform(split, line_of_host)))).alias("line"))
+        .where("line is not null").groupBy("host", "line").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > MOST_DOCUMENTS))
+    hosts = counts.groupBy("host").agg(F.max("documents").alias("host_documents"))
+    frequent = counts.join(hosts, "host").where((F.col("line") != F.col("host")) & (F.col("documents") > MOST_SHARE * F.col("host_documents"))).select("line")
     own = F.transform(split, lambda line: F.struct(line_of_host(line).alias("line"), F.size(words_of(line)).alias("words")))
     found = keyed.select("key", F.posexplode(own).alias("at", "own")).where("own.line is not null").select("key", "own.line", F.struct("at", "own.words").alias("found"))
     return found.join(frequent, "line").groupBy("key").agg(F.collect_set("found").alias("found")).select(

@@ -55,6 +55,13 @@ def test_notice_on_pages_of_one_length_goes(spark):
     assert kept == {k: page(k) for k in range(40)}
 
 
+def test_common_sentences_stay(spark):
+    rows = [(k, f"{page(k)}\nAnd.", "small") for k in range(40)]
+    rows += [(k, f"{page(k)}\nThis is how it went" if k < 1040 else page(k), "large") for k in range(1000, 6000)]
+    kept = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {k: text for k, text, _ in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judged(docs).count() == 0 and without_boilerplate(docs).columns == docs.columns
