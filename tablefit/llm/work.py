@@ -1,13 +1,16 @@
-"""Tables that a job writes for itself, to cut its lineage and read a result more than once."""
+"""Tables that a job writes for itself, and joins on keys that a few values dominate."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablefit.session import scratch_path
 
+FREQUENT_SHARE = 1000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder that all executors share, and read it back.
@@ -18,3 +21,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joined_on_uneven_key(rows: DataFrame, by_key: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``by_key``, which holds each value of ``key`` once.
+
+    Values that at least a thousandth of all rows have are at most a thousand;
+    their rows are joined by broadcast and stay where they are. Only the others
+    are shuffled.
+    """
+    least = max(2, -(-rows.count() // FREQUENT_SHARE))
+    frequent = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows_of_key")).where(F.col("rows_of_key") >= least).select(key)
+    frequent = F.broadcast(written(frequent, "frequent-keys"))
+    hot = F.broadcast(by_key.join(frequent, key, "left_semi"))
+    return rows.join(hot, key).unionByName(rows.join(frequent, key, "left_anti").join(by_key, key))
