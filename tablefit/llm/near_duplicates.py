@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.llm.words import full_windows, mixed, window_hashes, words
-from tablefit.llm.work import written
+from tablefit.llm.work import frequent_values, joined_on_uneven_key, written
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -213,16 +213,17 @@ def near_duplicates(docs: DataFrame, size: int = NGRAM, similarity: float = SIMI
     texts = written(signed.dropDuplicates(["text_key"]), "signatures")
     candidates = components(candidate_links(texts, similarity - SKETCH_MARGIN, block))
     candidates = candidates.union(candidates.select(F.col("root").alias("node"), "root").distinct())
-    copies = keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"))
+    copies = written(keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id")), "copies")
+    frequent = frequent_values(copies, "text_key", "copies")
     members = candidates.withColumnRenamed("node", "text_key").join(copies, "text_key")
-    held = keyed.select("text_key", "text").join(members, "text_key").dropDuplicates(["text_key"]).select("text_key", "root", "copies", "text")
+    held = joined_on_uneven_key(keyed.select("text_key", "text"), members, "text_key", frequent).dropDuplicates(["text_key"]).select("text_key", "root", "copies", "text")
     found = written(verified(held, size, similarity, block), "verified")
     classes = components(found.select("a", "b")).withColumnRenamed("node", "text_key")
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "text_key")
     placed = copies.join(classes, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     first = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
     by_text = placed.join(first, "root").join(links, "text_key", "left").select("text_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return keyed.select("doc_id", "text_key").join(by_text, "text_key").select("doc_id", "class_id", "n_links", "text_key")
+    return joined_on_uneven_key(keyed.select("doc_id", "text_key"), written(by_text, "classes"), "text_key", frequent).select("doc_id", "class_id", "n_links", "text_key")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ piece with the same result. Texts repeat most of their words.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,24 @@ from tokenizers import Tokenizer
 
 from tablefit.llm.words import Words, hashed, words
 
-KNOWN_PIECES = 3_000_000
+#: What a process may remember, in bytes, and how many new stretches it encodes at once.
+KNOWN_BYTES = 48 << 20
+NEW_PIECES = 1 << 14
+#: How byte-level tokenizers write a space in their tokens.
+SPACE = "\u0120"
 #: The last bytes of white space beyond ASCII: U+0085 and U+00A0; U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 TWO_BYTE_SPACES = (0xC285, 0xC2A0)
 THREE_BYTE_SPACES = (0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080)
 
 
-def ends_in_space(piece: Words) -> np.ndarray:
-    """Whether white space beyond ASCII ends each word; white space behind it then belongs with it."""
-    last = piece.data[piece.ends - 1]
+def ends_in_space(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether white space beyond ASCII ends each stretch; white space behind it then belongs with it."""
+    last = data[ends - 1]
     result = np.zeros(len(last), bool)
-    wide = np.flatnonzero((last >= 0x80) & (piece.ends - piece.starts >= 2))
-    at = piece.ends[wide]
-    two = piece.data[at - 2].astype(np.int64) << 8 | piece.data[at - 1]
-    three = np.where(at >= 3, piece.data[at - 3], 0).astype(np.int64) << 16 | two
+    wide = np.flatnonzero((last >= 0x80) & (ends - starts >= 2))
+    at = ends[wide]
+    two = data[at - 2].astype(np.int64) << 8 | data[at - 1]
+    three = np.where(at >= 3, data[at - 3], 0).astype(np.int64) << 16 | two
     result[wide] = np.isin(two, TWO_BYTE_SPACES) | np.isin(three, THREE_BYTE_SPACES)
     return result
 
@@ -37,7 +42,7 @@ def pieces_of_rows(piece: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     """Starts and ends of the stretches to encode, and the row of each. ``bounds`` has the byte offset of each row."""
     row = piece.row
     last_word = np.r_[row[1:] != row[:-1], True] if len(row) else np.zeros(0, bool)
-    cut = piece.ends[~last_word & ~ends_in_space(piece)]
+    cut = piece.ends[~last_word & ~ends_in_space(piece.data, piece.starts, piece.ends)]
     filled = bounds[:-1][np.diff(bounds) > 0]
     starts = np.sort(np.r_[cut, filled])
     return starts, np.r_[starts[1:], bounds[-1]][: len(starts)], np.searchsorted(bounds, starts, "right") - 1
@@ -46,25 +51,61 @@ def pieces_of_rows(piece: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 class CachingEncoder:
     def __init__(self, description: str) -> None:
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
-        self.clear()
-
-    def clear(self) -> None:
+        tokens = (self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size()))
+        self.begins_with_space = np.array([token.startswith(SPACE) for token in tokens])
         self.known = np.zeros(0, np.uint64)
         self.places = np.zeros(0, np.int32)
+        self.met_again = np.zeros(0, bool)
         self.starts = np.zeros(1, np.int64)
         self.tokens = np.zeros(0, np.int32)
 
+    @property
+    def size(self) -> int:
+        return sum(held.nbytes for held in (self.known, self.places, self.met_again, self.starts, self.tokens))
+
+    def forget(self) -> None:
+        """Keep only the stretches that were met again since they were learnt or last kept, or none if that frees too little."""
+        keep = np.flatnonzero(self.met_again)
+        counts = np.diff(self.starts)[self.places[keep]]
+        starts = np.r_[0, np.cumsum(counts)]
+        index = np.arange(starts[-1]) + np.repeat(self.starts[self.places[keep]] - starts[:-1], counts)
+        self.known, self.places, self.met_again = self.known[keep], np.arange(len(keep), dtype=np.int32), np.zeros(len(keep), bool)
+        self.starts, self.tokens = starts, self.tokens[index]
+        if 2 * self.size > KNOWN_BYTES:
+            self.forget()
+
+    def encode_each(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each stretch has."""
+        ids, lengths = [np.zeros(0, np.int32)], []
+        for k in range(0, len(starts), NEW_PIECES):
+            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[k : k + NEW_PIECES].tolist(), ends[k : k + NEW_PIECES].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            lengths.extend(map(len, found))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        return np.concatenate(ids), np.array(lengths, np.int64)
+
+    def encode_joined(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_each``, for stretches of one space and a word: only the first id of each stands for a string that begins with a space."""
+        ids = [np.zeros(0, np.int32)]
+        for k in range(0, len(starts), NEW_PIECES):
+            lengths = ends[k : k + NEW_PIECES] - starts[k : k + NEW_PIECES]
+            index = np.arange(lengths.sum()) + np.repeat(starts[k : k + NEW_PIECES] - (np.cumsum(lengths) - lengths), lengths)
+            ids.append(np.array(self.tokenizer.encode_batch_fast([data[index].tobytes().decode()], add_special_tokens=False)[0].ids, np.int32))
+        ids = np.concatenate(ids)
+        return ids, np.diff(np.r_[np.flatnonzero(self.begins_with_space[ids]), len(ids)])
+
     def learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        texts = [data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.tokens = np.r_[self.tokens, np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))]
-        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(lengths)]
-        known = np.r_[self.known, hashes]
-        places = np.r_[self.places, np.arange(len(self.places), len(known), dtype=np.int32)]
-        order = np.argsort(known, kind="stable")
-        self.known, self.places = known[order], places[order]
+        spaces = np.r_[0, np.cumsum((data == 32) | ((data - np.uint8(9)) < 5), dtype=np.int32)]
+        plain = (data[starts] == 32) & (spaces[ends] - spaces[starts] == 1) & (ends - starts > 1) & ~ends_in_space(data, starts, ends)
+        order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+        joined, each = self.encode_joined(data, starts[plain], ends[plain]), self.encode_each(data, starts[~plain], ends[~plain])
+        self.tokens = np.concatenate([self.tokens, joined[0], each[0]])
+        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(np.r_[joined[1], each[1]])]
+        places = np.empty(len(hashes), np.int32)
+        places[order] = np.arange(len(self.places), len(self.places) + len(hashes))
+        at = np.searchsorted(self.known, hashes)
+        self.places = np.insert(self.places, at, places)
+        self.known, self.met_again = np.insert(self.known, at, hashes), np.insert(self.met_again, at, False)
 
     def encode(self, texts: pa.Array):
         """Yield (rows, ids, offsets) for neighbouring rows: all their ids in a row, and where each row's begin."""
@@ -74,11 +115,12 @@ class CachingEncoder:
             bounds = bounds - bounds[0]
             starts, ends, row = pieces_of_rows(piece, bounds)
             distinct, first, own = np.unique(hashed(piece.data, starts, ends), return_index=True, return_inverse=True)
-            if len(self.known) > KNOWN_PIECES:
-                self.clear()
+            if self.size > KNOWN_BYTES:
+                self.forget()
             at = np.searchsorted(self.known, distinct)
             new = np.flatnonzero(np.r_[self.known, np.uint64(0)][at] != distinct) if len(self.known) else np.arange(len(distinct))
             new = np.union1d(new, np.flatnonzero(at == len(self.known)))
+            self.met_again[np.delete(at, new)] = True
             if len(new):
                 self.learn(piece.data, distinct[new], starts[first[new]], ends[first[new]])
                 at = np.searchsorted(self.known, distinct)

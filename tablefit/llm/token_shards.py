@@ -30,54 +30,54 @@ from tablefit.llm.work import written
 END = 0
 FIRST_RULE = 1 << 24
 SHARD_TOKENS = 1 << 20
-ROUNDS = 6
 LEAST_PAIRS = 64
 
 SHARDS = ("part int, number int, doc_ids array<long>, n_tokens array<long>, symbols binary, symbol_starts array<long>, "
           "rules binary, rule_tokens binary")
 
 
-def frequent_pairs(symbols: np.ndarray, joins: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The code and count of the pair at each place; a count of 0 where it is rare or ``joins`` forbids it."""
-    codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+def frequent_pairs(symbols: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the places ``at``, those where a pair begins that begins at ``least`` of them; with the code and count of each."""
+    codes = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
     slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
-    slots[~joins] = 1 << 18
-    often = np.bincount(slots, minlength=(1 << 18) + 1) >= least
-    often[-1] = False
-    at = np.flatnonzero(often[slots])
-    counts = np.zeros(len(codes), np.int64)
-    if len(at):
-        _, own, total = np.unique(codes[at], return_inverse=True, return_counts=True)
-        counts[at] = np.where(total >= least, total, 0)[own]
-    return codes, counts
-
-
-def compressed(symbols: np.ndarray, rounds: int = ROUNDS, least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    often = (np.bincount(slots, minlength=1 << 18) >= least)[slots]
+    at, codes = at[often], codes[often]
+    _, own, total = np.unique(codes, return_inverse=True, return_counts=True)
+    counts = total[own]
+    return at[counts >= least], codes[counts >= least], counts[counts >= least]
+
+
+def compressed(symbols: np.ndarray, least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols after replacement, the pair behind each new symbol, and the ids each stands for.
 
     Each round replaces every pair found at least ``least`` times. Where two
     such pairs overlap, the more frequent one goes first, and of equal ones every
-    second.
+    second. Rounds end when no pair is found so often. A pair that was rare stays
+    rare, so a round looks only at frequent pairs left over and at new symbols.
     """
     symbols, rules, tokens = symbols.astype(np.uint32), np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        codes, counts = frequent_pairs(symbols, (symbols[:-1] != END) & (symbols[1:] != END), least)
-        left, right = np.r_[0, counts[:-1]], np.r_[counts[1:], 0]
-        highest = np.flatnonzero((counts > 0) & (counts >= left) & (counts >= right))
-        first = np.r_[True, np.diff(highest) > 1]
-        chosen = highest[(highest - highest[first][np.cumsum(first) - 1]) % 2 == 0] if len(highest) else highest
-        if not len(chosen):
-            break
-        made, own = np.unique(codes[chosen], return_inverse=True)
+    maybe = np.ones(len(symbols), bool)
+    while True:
+        at = np.flatnonzero(maybe[:-1] & (symbols[:-1] != END) & (symbols[1:] != END))
+        at, codes, counts = frequent_pairs(symbols, at, least)
+        if not len(at):
+            return symbols, rules, tokens
+        meets = np.diff(at) == 1
+        highest = (counts >= np.r_[0, counts[:-1] * meets]) & (counts >= np.r_[counts[1:] * meets, 0])
+        places, codes = at[highest], codes[highest]
+        first = np.r_[True, np.diff(places) > 1]
+        every_second = (places - places[first][np.cumsum(first) - 1]) % 2 == 0
+        chosen, codes = places[every_second], codes[every_second]
+        made, own = np.unique(codes, return_inverse=True)
         pairs = np.stack([made >> np.uint64(32), made & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         lengths = np.where(pairs >= FIRST_RULE, np.r_[tokens, 0][np.where(pairs >= FIRST_RULE, pairs - np.uint32(FIRST_RULE), 0)], 1)
         symbols[chosen] = (FIRST_RULE + len(rules) + own).astype(np.uint32)
-        keep = np.ones(len(symbols), bool)
+        maybe, keep = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        maybe[at], maybe[chosen], maybe[np.maximum(chosen, 1) - 1] = True, True, True
+        # The symbol before a new one may itself be the second half of a pair just replaced.
+        maybe[np.maximum(chosen, 2) - 2] = True
         keep[chosen + 1] = False
-        symbols, rules, tokens = symbols[keep], np.r_[rules, pairs], np.r_[tokens, lengths.sum(1)]
-    return symbols, rules, tokens
+        symbols, maybe, rules, tokens = symbols[keep], maybe[keep], np.r_[rules, pairs], np.r_[tokens, lengths.sum(1)]
 
 
 def expanded(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:

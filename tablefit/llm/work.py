@@ -23,15 +23,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def joined_on_uneven_key(rows: DataFrame, by_key: DataFrame, key: str) -> DataFrame:
+def frequent_values(counts: DataFrame, key: str, count: str) -> DataFrame:
+    """The values of ``key`` that at least a thousandth of all rows have, by their ``count``: a thousand at most."""
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    return written(counts.where(F.col(count) >= max(2, -(-total // FREQUENT_SHARE))).select(key), "frequent-values")
+
+
+def joined_on_uneven_key(rows: DataFrame, by_key: DataFrame, key: str, frequent: DataFrame | None = None) -> DataFrame:
     """Inner join of ``rows`` with ``by_key``, which holds each value of ``key`` once.
 
-    Values that at least a thousandth of all rows have are at most a thousand;
-    their rows are joined by broadcast and stay where they are. Only the others
-    are shuffled.
+    Rows with a frequent value (see ``frequent_values``) are joined by broadcast
+    and stay where they are. Only the others are shuffled.
     """
-    least = max(2, -(-rows.count() // FREQUENT_SHARE))
-    frequent = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows_of_key")).where(F.col("rows_of_key") >= least).select(key)
-    frequent = F.broadcast(written(frequent, "frequent-keys"))
+    if frequent is None:
+        frequent = frequent_values(rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows_of_key")), key, "rows_of_key")
+    frequent = F.broadcast(frequent)
     hot = F.broadcast(by_key.join(frequent, key, "left_semi"))
     return rows.join(hot, key).unionByName(rows.join(frequent, key, "left_anti").join(by_key, key))

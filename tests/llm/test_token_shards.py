@@ -7,13 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tablefit.llm import token_cache
 from tablefit.llm.token_cache import CachingEncoder
 from tablefit.llm.token_shards import compressed, document_tokens, expanded, token_shards, tokenizer_description, tokens_between
 from tablefit.llm.work import written
 
 DESCRIPTION = tokenizer_description()
 PLAIN = Tokenizer.from_str(DESCRIPTION)
-PLAIN.encode_special_tokens = True
 CACHING = CachingEncoder(DESCRIPTION)
 
 
@@ -22,16 +22,26 @@ def plain_ids(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(st.sampled_from("ab é'st1 \n\t\r\x0b\x1c\x1f\x85\xa0   　 𝄞.!<|>")), st.text()), max_size=6))
+@given(st.lists(st.one_of(st.none(), st.text(st.sampled_from("ab é'st1 \n\t\r\x0b\x1c\x1f\x85\xa0   　 𝄞.!<|>")), st.text(), st.just("a  <|endoftext|> b<|endoftext|>")), max_size=6))
 def test_pieces_give_the_tokens_of_whole_texts(texts):
     found = [ids[a:b].tolist() for _, ids, offsets in CACHING.encode(pa.array(texts, pa.string())) for a, b in zip(offsets[:-1], offsets[1:])]
     assert found == [plain_ids(text) for text in texts]
 
 
+def test_control_strings_and_a_full_memory(monkeypatch):
+    monkeypatch.setattr(token_cache, "KNOWN_BYTES", 3000)
+    encoder, draw = CachingEncoder(DESCRIPTION), random.Random(8)
+    for _ in range(40):
+        texts = [" ".join(draw.choice(["the", "of", "<|endoftext|>", "a<|endoftext|>b", f"w{draw.randint(0, 999)}"]) for _ in range(60)) for _ in range(3)]
+        found = [ids[a:b].tolist() for _, ids, offsets in encoder.encode(pa.array(texts)) for a, b in zip(offsets[:-1], offsets[1:])]
+        assert found == [plain_ids(text) for text in texts]
+        assert encoder.size < 20_000
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=300), st.integers(2, 5))
 def test_compression_round_trip(ids, least):
-    symbols, rules, sizes = compressed(np.array(ids, np.uint32), 8, least)
+    symbols, rules, sizes = compressed(np.array(ids, np.uint32), least)
     assert expanded(symbols, rules).tolist() == ids
     shard = {"symbols": symbols.astype("<u4").tobytes(), "rules": rules.astype("<u4").tobytes(), "rule_tokens": sizes.astype("<i8").tobytes()}
     for a in range(0, len(ids), 7):
