@@ -213,38 +213,30 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
         cells = np.column_stack([c.to_numpy() for c in table.columns])
         return cells[:, :d].copy(), cells[:, d:].copy()
 
-    blocks = cached_blocks(design, columns, n_rows)
-    w = np.zeros((k, d))
-    b = np.zeros(k)
-    active = np.ones(k, dtype=bool)
+    def partial(block: tuple[np.ndarray, np.ndarray], w: np.ndarray, b: np.ndarray) -> np.ndarray:
+        x, y = block
+        p = 1.0 / (1.0 + np.exp(-(x @ w.T + b)))
+        r = p - y
+        ce = (y * np.log(p + 1e-12) + (1 - y) * np.log(1 - p + 1e-12)).sum(axis=0)
+        return np.concatenate([r.T @ x, r.sum(axis=0)[:, None], ce[:, None]], axis=1)
+
     lrs, limits = np.broadcast_to(lr, k).tolist(), np.broadcast_to(epochs, k).tolist()
-    prev = [None] * k
-    ran = [0] * k
-    losses: list[list[float]] = [[] for _ in range(k)]
-    rates = []
-    try:
+
+    def descend(sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple:
+        """All epochs; ``sums`` gives the summed gradients and losses of all rows."""
+        w, b, active = np.zeros((k, d)), np.zeros(k), np.ones(k, dtype=bool)
+        prev, ran, losses, rates = [None] * k, [0] * k, [[] for _ in range(k)], []
         for e in range(max(limits)):
             active &= np.array(limits) > e
             if not active.any():
                 break
             rate = [rate_at(e, lrs[j], schedule, drop, epochs_drop, limits[j]) for j in range(k)]
             rates.append(rate[0])
-            wk, bk = w.copy(), b.copy()
-
-            def partial(block, wk=wk, bk=bk):
-                x, y = block
-                p = 1.0 / (1.0 + np.exp(-(x @ wk.T + bk)))
-                r = p - y
-                ce = (y * np.log(p + 1e-12) + (1 - y) * np.log(1 - p + 1e-12)).sum(axis=0)
-                return np.concatenate([r.T @ x, r.sum(axis=0)[:, None], ce[:, None]], axis=1)
-
-            tot = blocks.map(partial).treeReduce(lambda a, c: a + c, depth=2)
+            tot = sums(w.copy(), b.copy())
             grad_w = tot[:, :d] / n_rows + l2 * w
             grad_b = tot[:, d] / n_rows
             loss = -tot[:, d + 1] / n_rows + 0.5 * l2 * (w * w).sum(axis=1)
-            for j in range(k):
-                if not active[j]:
-                    continue
+            for j in np.flatnonzero(active):
                 w[j] -= rate[j] * grad_w[j]
                 b[j] -= rate[j] * grad_b[j]
                 losses[j].append(float(loss[j]))
@@ -252,6 +244,15 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
                 if prev[j] is not None and abs(loss[j] - prev[j]) < tol:
                     active[j] = False
                 prev[j] = loss[j]
+        return w, b, ran, losses, rates
+
+    blocks = cached_blocks(design, columns, n_rows)
+    try:
+        if n_rows <= ROWS_PER_BLOCK:
+            # A single block needs no job per epoch: its task runs them all.
+            w, b, ran, losses, rates = blocks.map(lambda block: descend(lambda w, b: partial(block, w, b))).first()
+        else:
+            w, b, ran, losses, rates = descend(lambda w, b: blocks.map(lambda block: partial(block, w, b)).treeReduce(lambda a, c: a + c, depth=2))
     finally:
         blocks.unpersist()
     return LogisticModels(features, list(classes), [list(map(float, r)) for r in w], [float(x) for x in b],

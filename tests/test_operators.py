@@ -51,7 +51,8 @@ def test_binary_and_multiclass_scores_known_answers(spark):
     scores = metrics.per_label_scores(metrics.class_counts(conf, ["run"]), ["run"])
     avg = metrics.averaged_scores(scores, ["run"]).first()
     assert avg["accuracy"] == pytest.approx(0.7)
-    assert avg["macro_f1"] == pytest.approx((8 / 11 + 6 / 9) / 2)
+    precision, recall = (3 / 4 + 4 / 6) / 2, (3 / 5 + 4 / 5) / 2
+    assert avg["macro_f1"] == pytest.approx(2 * precision * recall / (precision + recall))
 
     actual = [0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 2, 2]
     predicted = [0, 0, 0, 1, 1, 1, 1, 2, 2, 2, 2, 0]
