@@ -6,8 +6,8 @@ reads it together with its surroundings and reports it where it looks like a
 secret, whether or not a rule finds it too. The network learns from what the
 rules find and from random keys put in the place of other tokens, so that it
 also works on corpora with few secrets. Its output is calibrated on findings
-held back from training, where the threshold of one half is lowered if it
-misses too many of them.
+held back from training. There the threshold is raised above every token that is
+no secret, as far as this misses few of the secrets.
 """
 
 from __future__ import annotations
@@ -164,9 +164,10 @@ def fitted_network(windows: list[bytes], target: np.ndarray, epochs: int = 12, s
                 square += 0.001 * (slope**2 - square)
                 layer -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     network.scale, network.shift = calibrated(network.forward(codes[held])[3], target[held])
-    true = np.sort(network.probability([windows[k] for k in held if target[k] > 0]))
+    chances = network.probability([windows[k] for k in held])
+    true, highest_other = np.sort(chances[target[held] > 0]), chances[target[held] == 0].max(initial=0.0)
     if len(true):
-        network.threshold = min(USUAL_THRESHOLD, float(true[int((1 - LEAST_RECALL) * len(true))]))
+        network.threshold = min(max(USUAL_THRESHOLD, float(np.nextafter(highest_other, 2))), float(true[int((1 - LEAST_RECALL) * len(true))]))
     return network
 
 
@@ -213,7 +214,14 @@ def train(findings: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> Network |
     Secrets that no rule finds are among the other tokens. A network fitted to
     the other half of these leaves them out before the last fit.
     """
-    chosen = lambda which: [bytes(r.window) for r in findings.where(which).select("place", "window").distinct().orderBy("place", "window").limit(per_class).collect()]
+    def chosen(which: str) -> list[bytes]:
+        own = findings.where(which).select("place", "window").distinct()
+        total = own.count()
+        if total > 2 * per_class:
+            # Without this bound, every task would send its first windows to the Spark driver.
+            own = own.where(F.col("place") <= own.agg(F.percentile_approx("place", 1.5 * per_class / total)).first()[0])
+        return [bytes(r.window) for r in own.orderBy("place", "window").limit(per_class).collect()]
+
     others = chosen("not secret and not word") + chosen("not secret and word")
     if len(others) < LEAST_FINDINGS:
         return None

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 CAPACITIES = (2048, 4096, 8192, 16384)
 BIN_COST = 256
-GROUP_PIECES = 50_000
+GROUP_PIECES = 20_000
 
 
 def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES, bin_cost: int = BIN_COST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +84,7 @@ def packed_sequences(docs: DataFrame, length: Column | None = None, capacities:
     pieces = measured.select("doc_id", "spread", "total", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(F.col("total") / most), F.lit(1)) - 1)).alias("piece"))
     pieces = pieces.select("doc_id", "spread", "piece", (F.col("piece") * most).alias("start"), F.least(F.lit(most), F.col("total") - F.col("piece") * most).cast("long").alias("length"))
     expected = measured.agg(F.sum(F.greatest(F.ceil(F.col("total") / most), F.lit(1)))).first()[0] or 0
-    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-expected // group_pieces))
+    groups = max(1, -(-expected // group_pieces))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
