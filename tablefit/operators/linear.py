@@ -97,36 +97,19 @@ def cross_products(df: DataFrame) -> np.ndarray:
     return total.reshape(d, d)
 
 
-def fit_linear_regression(df: DataFrame, features: Sequence[str], target: str, *, lr: float = 0.01,
-                          epochs: int = 1000, tol: float = 1e-6, schedule: str = "constant",
-                          drop: float = 0.5, epochs_drop: int = 100, ddof: int = 0,
-                          clip: float | None = None) -> LinearModel:
-    """Gradient descent on mean squared error over standardised features, from zero.
+def squared_error_descent(products: np.ndarray, y_mean: float, lr: float, epochs: int, tol: float = 1e-6, schedule: str = "constant", drop: float = 0.5,
+                          epochs_drop: int = 100, clip: float | None = None) -> tuple[np.ndarray, float, list[float], list[float], list[int]]:
+    """All epochs of :func:`fit_linear_regression` from the products of ``(features, centred target, one)``.
 
-    Per epoch ``e``: ``err = Xw + b - y``; ``loss_e = mean(err^2)`` (before the
-    update); ``w -= rate (2/n) X'err``; ``b -= rate (2/n) sum(err)``. Stops after
-    the update of an epoch ``e > 0`` whose loss moved by less than ``tol``.
-    With ``clip`` each component of the gradient is first cut to the range from
-    ``-clip`` to ``clip``; ``clipped`` counts those cut in each epoch.
-    Rows must be complete; the target is centred before the moments are taken.
+    Returns the weights, the bias for the centred target, and the loss, rate and clipped components of each epoch.
     """
-    features = list(features)
-    scaling = fit_scaling(df, features, ddof)
-    y_mean = df.agg(F.avg(number_or_null(target))).first()[0]
-    if y_mean is None:
-        raise ValueError("no complete rows to fit")
-    scaled = scaling.expressions()
-    xs = [scaled[f].alias(f"_x{i}") for i, f in enumerate(features)]
-    design = df.select(*xs, (number_or_null(target) - F.lit(y_mean)).alias("_y"))
-    d = len(features)
-    products = cross_products(design.withColumn("_one", F.lit(1.0)))
+    d = len(products) - 2
     a, c, s = products[:d, :d], products[:d, d], products[:d, d + 1]
     yy, sy, n = products[d, d], products[d, d + 1], products[d + 1, d + 1]
     w = np.zeros(d)
-    beta = -float(y_mean)
+    beta = -y_mean
     losses, rates, clipped = [], [], []
     prev = None
-    ran = 0
     for e in range(epochs):
         rate = rate_at(e, lr, schedule, drop, epochs_drop, epochs)
         loss = (w @ a @ w + 2 * beta * (s @ w) - 2 * (w @ c) + n * beta * beta - 2 * beta * sy + yy) / n
@@ -139,11 +122,36 @@ def fit_linear_regression(df: DataFrame, features: Sequence[str], target: str, *
         beta = beta - rate * gb
         losses.append(float(loss))
         rates.append(rate)
-        ran = e + 1
         if prev is not None and abs(loss - prev) < tol:
             break
         prev = loss
-    return LinearModel(features, [float(x) for x in w], float(beta + y_mean), scaling, ran, losses, rates, clipped)
+    return w, beta, losses, rates, clipped
+
+
+def fit_linear_regression(df: DataFrame, features: Sequence[str], target: str, *, lr: float = 0.01,
+                          epochs: int = 1000, tol: float = 1e-6, schedule: str = "constant",
+                          drop: float = 0.5, epochs_drop: int = 100, ddof: int = 0,
+                          clip: float | None = None) -> LinearModel:
+    """Gradient descent on mean squared error over standardised features, from zero.
+
+    Per epoch ``e``: ``err = Xw + b - y``; ``loss_e = mean(err^2)`` (before the
+    update); ``w -= rate (2/n) X'err``; ``b -= rate (2/n) sum(err)``. Stops after
+    the update of an epoch ``e > 0`` whose loss moved by less than ``tol``.
+    With ``clip`` each component of the gradient is first cut to the range from
+    ``-clip`` to ``clip``; ``clipped`` counts those cut in each epoch.
+    Rows must be complete; the target is centred before the moments are taken.
+    """
+    features = list(features)
+    scaling = fit_scaling(df, features, ddof)
+    y_mean = df.agg(F.avg(number_or_null(target))).first()[0]
+    if y_mean is None:
+        raise ValueError("no complete rows to fit")
+    scaled = scaling.expressions()
+    xs = [scaled[f].alias(f"_x{i}") for i, f in enumerate(features)]
+    design = df.select(*xs, (number_or_null(target) - F.lit(y_mean)).alias("_y"))
+    products = cross_products(design.withColumn("_one", F.lit(1.0)))
+    w, beta, losses, rates, clipped = squared_error_descent(products, float(y_mean), lr, epochs, tol, schedule, drop, epochs_drop, clip)
+    return LinearModel(features, [float(x) for x in w], float(beta + y_mean), scaling, len(losses), losses, rates, clipped)
 
 
 @dataclass(frozen=True)
@@ -184,6 +192,44 @@ def cached_blocks(rows: DataFrame, build: Callable[[pa.Table], object], n_rows:
     return dealt.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0])).cache()
 
 
+def cross_entropy_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per model (a row of ``w``): the summed gradients of weights and bias, and the summed log likelihood."""
+    p = 1.0 / (1.0 + np.exp(-(x @ w.T + b)))
+    r = p - y
+    ce = (y * np.log(p + 1e-12) + (1 - y) * np.log(1 - p + 1e-12)).sum(axis=0)
+    return np.concatenate([r.T @ x, r.sum(axis=0)[:, None], ce[:, None]], axis=1)
+
+
+def cross_entropy_descent(sums: Callable[[np.ndarray, np.ndarray], np.ndarray], n_rows: int, d: int, lrs: list[float], limits: list[int],
+                          tol: float = 1e-6, l2: float = 0.0, schedule: str = "constant", drop: float = 0.5, epochs_drop: int = 100) -> tuple:
+    """All epochs of :func:`fit_logistic`; ``sums`` gives :func:`cross_entropy_sums` over all rows.
+
+    Returns weights, biases, epochs run and losses of each model, and the rates of the first.
+    """
+    k = len(lrs)
+    w, b, active = np.zeros((k, d)), np.zeros(k), np.ones(k, dtype=bool)
+    prev, ran, losses, rates = [None] * k, [0] * k, [[] for _ in range(k)], []
+    for e in range(max(limits)):
+        active &= np.array(limits) > e
+        if not active.any():
+            break
+        rate = [rate_at(e, lrs[j], schedule, drop, epochs_drop, limits[j]) for j in range(k)]
+        rates.append(rate[0])
+        tot = sums(w.copy(), b.copy())
+        grad_w = tot[:, :d] / n_rows + l2 * w
+        grad_b = tot[:, d] / n_rows
+        loss = -tot[:, d + 1] / n_rows + 0.5 * l2 * (w * w).sum(axis=1)
+        for j in np.flatnonzero(active):
+            w[j] -= rate[j] * grad_w[j]
+            b[j] -= rate[j] * grad_b[j]
+            losses[j].append(float(loss[j]))
+            ran[j] = e + 1
+            if prev[j] is not None and abs(loss[j] - prev[j]) < tol:
+                active[j] = False
+            prev[j] = loss[j]
+    return w, b, ran, losses, rates
+
+
 def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Column], classes: Sequence[object], *,
                  lr: float | Sequence[float] = 0.1, epochs: int | Sequence[int] = 1000, tol: float = 1e-6, l2: float = 0.0,
                  schedule: str = "constant", drop: float = 0.5, epochs_drop: int = 100,
@@ -213,46 +259,18 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[Colum
         cells = np.column_stack([c.to_numpy() for c in table.columns])
         return cells[:, :d].copy(), cells[:, d:].copy()
 
-    def partial(block: tuple[np.ndarray, np.ndarray], w: np.ndarray, b: np.ndarray) -> np.ndarray:
-        x, y = block
-        p = 1.0 / (1.0 + np.exp(-(x @ w.T + b)))
-        r = p - y
-        ce = (y * np.log(p + 1e-12) + (1 - y) * np.log(1 - p + 1e-12)).sum(axis=0)
-        return np.concatenate([r.T @ x, r.sum(axis=0)[:, None], ce[:, None]], axis=1)
-
     lrs, limits = np.broadcast_to(lr, k).tolist(), np.broadcast_to(epochs, k).tolist()
 
     def descend(sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple:
-        """All epochs; ``sums`` gives the summed gradients and losses of all rows."""
-        w, b, active = np.zeros((k, d)), np.zeros(k), np.ones(k, dtype=bool)
-        prev, ran, losses, rates = [None] * k, [0] * k, [[] for _ in range(k)], []
-        for e in range(max(limits)):
-            active &= np.array(limits) > e
-            if not active.any():
-                break
-            rate = [rate_at(e, lrs[j], schedule, drop, epochs_drop, limits[j]) for j in range(k)]
-            rates.append(rate[0])
-            tot = sums(w.copy(), b.copy())
-            grad_w = tot[:, :d] / n_rows + l2 * w
-            grad_b = tot[:, d] / n_rows
-            loss = -tot[:, d + 1] / n_rows + 0.5 * l2 * (w * w).sum(axis=1)
-            for j in np.flatnonzero(active):
-                w[j] -= rate[j] * grad_w[j]
-                b[j] -= rate[j] * grad_b[j]
-                losses[j].append(float(loss[j]))
-                ran[j] = e + 1
-                if prev[j] is not None and abs(loss[j] - prev[j]) < tol:
-                    active[j] = False
-                prev[j] = loss[j]
-        return w, b, ran, losses, rates
+        return cross_entropy_descent(sums, n_rows, d, lrs, limits, tol, l2, schedule, drop, epochs_drop)
 
     blocks = cached_blocks(design, columns, n_rows)
     try:
         if n_rows <= ROWS_PER_BLOCK:
             # A single block needs no job per epoch: its task runs them all.
-            w, b, ran, losses, rates = blocks.map(lambda block: descend(lambda w, b: partial(block, w, b))).first()
+            w, b, ran, losses, rates = blocks.map(lambda block: descend(lambda w, b: cross_entropy_sums(*block, w, b))).first()
         else:
-            w, b, ran, losses, rates = descend(lambda w, b: blocks.map(lambda block: partial(block, w, b)).treeReduce(lambda a, c: a + c, depth=2))
+            w, b, ran, losses, rates = descend(lambda w, b: blocks.map(lambda block: cross_entropy_sums(*block, w, b)).treeReduce(lambda a, c: a + c, depth=2))
     finally:
         blocks.unpersist()
     return LogisticModels(features, list(classes), [list(map(float, r)) for r in w], [float(x) for x in b],
