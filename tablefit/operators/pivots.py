@@ -53,9 +53,10 @@ def _apart(mine: tuple[np.ndarray, np.ndarray], theirs: tuple[np.ndarray, np.nda
     total = np.zeros((len(mine[0]), len(theirs[0])))
     shared = np.zeros(total.shape, bool)
     for a, b in zip(mine[0].T, theirs[0].T):
-        gap = a[:, None] - b
         both = ~np.isnan(a)[:, None] & ~np.isnan(b)
-        total += np.where(both, gap * gap if metric == "l2" else np.abs(gap), 0.0)
+        with np.errstate(invalid="ignore"):
+            gap = np.nan_to_num(np.abs(a[:, None] - b), nan=0.0, posinf=np.inf)
+        total += gap * gap if metric == "l2" else gap
         shared |= both
     for a, b in zip(mine[1].T, theirs[1].T):
         both = (a >= 0)[:, None] & (b >= 0)
@@ -122,12 +123,15 @@ class _Cells:
                     numbers, codes = _values(pa.concat_arrays([piece["point"].cast(centres.type), centres]))
                     rows = piece.num_rows
                     apart, shared = _apart((numbers[:rows], codes[:rows]), (numbers[rows:], codes[rows:]), metric)
-                    least = apart - radius
+                    # Infinite numbers may leave no difference to read: such cells are visited.
+                    with np.errstate(invalid="ignore"):
+                        far = apart - radius
+                    least = np.nan_to_num(far, nan=0.0, posinf=np.inf, neginf=-np.inf)
                     whole = ~np.isnan(numbers[:rows]).any(axis=1) & (codes[:rows] >= 0).all(axis=1)
                     for kind in set(kinds[kinds > 0]):
                         mine = kinds == kind
                         # A row is nearer to its own pivot than to any other, so half the difference is a bound too.
-                        other = (apart[:, mine] - apart[:, mine].min(axis=1, keepdims=True)) / 2
+                        other = np.nan_to_num(apart[:, mine] - apart[:, mine].min(axis=1, keepdims=True), nan=0.0, posinf=np.inf) / 2
                         least[:, mine] = np.where(whole[:, None], np.maximum(least[:, mine], other), least[:, mine])
                     if k:
                         row, cell = np.arange(rows), np.where(enough & shared, apart, np.inf).argmin(axis=1)
@@ -191,7 +195,7 @@ def known_type() -> pa.DataType:
 
 
 def _known(train: DataFrame, t_id: str, dims: Sequence[str], texts: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return train.select(F.col(t_id).alias("train_id"), _point(dims, texts).alias("point"), F.struct(F.lit(True).alias("found"), *keep).alias("kept"))
+    return train.select(F.col(t_id).alias("train_id"), _point(dims, texts).alias("point"), F.struct(*(keep or [F.lit(True).alias("found")])).alias("kept"))
 
 
 def nearest_rows(queries: DataFrame, train: DataFrame, q_id: str, t_id: str, dims: Sequence[str], k: int, *, texts: Sequence[str] = (),

@@ -33,9 +33,10 @@ def test_equal_targets_are_a_leaf_on_both_paths(spark):
 
 def test_neighbours_in_twenty_and_forty_dimensions(spark):
     draw = random.Random(1)
-    for d in (20, 40):
+    for d in (20, 40, 70):
         dims = [f"v{k}" for k in range(d)]
         rows = [(i, *[None if draw.random() < 0.05 else draw.random() for _ in dims]) for i in range(40)]
+        rows[3] = (3, *[None] * d)
         df = spark.createDataFrame(rows, ", ".join(["id long", *[f"{c} double" for c in dims]]))
         found = neighbors.nearest_neighbours(df, df, "id", "id", dims, 1).collect()
         assert len(found) == 40
@@ -51,12 +52,12 @@ def test_text_cells_of_numbers_are_numeric_features(spark):
     assert [b["error"] is None for b in result["leaderboard"]] == [True, False]
 
 
-def test_neighbours_in_blocks_equal_brute_force_with_twenty_dimensions(spark):
+def test_neighbours_equal_brute_force_with_twenty_dimensions(spark):
     draw = random.Random(8)
     rows = [(i, *[float(draw.randint(0, 3)) for _ in range(20)], i % 3) for i in range(260)]
     dims = [f"d{k}" for k in range(20)]
     df = spark.createDataFrame(rows, f"id long, {', '.join(f'{d} double' for d in dims)}, y int")
-    found = neighbors.nearest_in_blocks(df.where("id < 60"), df.where("id >= 60"), "id", dims, 4, "y", block=50).collect()
+    found = neighbors.nearest_neighbours(df.where("id < 60"), df.where("id >= 60"), "id", "id", dims, 4, train_extra=["y"]).collect()
     for query in rows[:60]:
         near = sorted((round(math.dist(query[1:21], r[1:21]), 9), r[0], r[21]) for r in rows[60:])[:4]
         assert sorted((r["rank"], r["distance"], r["train_id"], r["y"]) for r in found if r["query_id"] == query[0]) == [

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from tablefit.operators import pivots
+from tablefit.operators import neighbors, pivots
+from tablefit.plans.passengers import manifest
 
 
 def distance(a, b, metric):
@@ -77,3 +78,20 @@ def test_copies_and_empty_tables(spark):
     assert pivots.nearest_rows(df, df.where("id < 0"), "id", "id", ["x"], 2).isEmpty()
     assert pivots.nearest_rows(df.where("id < 0"), df, "id", "id", ["x"], 2).isEmpty()
     assert pivots.rows_within(df, df.where("id < 0"), "id", "id", ["x"], 1.0).isEmpty()
+
+
+def test_similar_passengers_over_numbers_and_text(spark, small_dir):
+    numbers, words = ["pclass", "age", "sibsp", "parch"], ["sex", "embarked"]
+    df = manifest(spark, small_dir)
+    young = df.where("age < 5 or age is null")
+    found = {(r["query_id"], r["train_id"]) for r in
+             neighbors.distance_join(young, df, "passenger_id", "passenger_id", numbers, 1.0, "l1", texts=words).collect()}
+    rows = [[None if isinstance(v, float) and math.isnan(v) else v for v in r] for r in df.select("passenger_id", *numbers, *words).collect()]
+    asked = {r["passenger_id"] for r in young.collect()}
+    assert found == {(q[0], r[0]) for q in rows if q[0] in asked for r in rows if distance(q[1:], r[1:], "l1") <= 1.0}
+
+
+def test_infinite_numbers_are_far_from_finite_ones(spark):
+    df = spark.createDataFrame([(i, float(i), 0.0) for i in range(300)] + [(900, math.inf, 0.0)], "id long, x double, y double")
+    found = pivots.nearest_rows(df, df, "id", "id", ["x", "y"], 1, block=40)
+    assert found.where("query_id = train_id and distance = 0").count() == 301
