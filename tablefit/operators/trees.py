@@ -22,9 +22,11 @@ it was drawn.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,12 +197,66 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
     return Forest(nodes, features, task, list(classes))
 
 
-def route(forest: Forest, rows: DataFrame, id_col: str) -> DataFrame:
-    """Send every row down every tree to a leaf; ``x <= threshold`` goes left.
+# A forest of at most this many bytes is sent to every task; a larger one is joined level by level.
+SHARED_FOREST_BYTES = 64 << 20
 
-    Returns ``(id, tree_id, leaf_path, prediction)``. Each level is one join of
-    the rows still at inner nodes with that level's splits.
+
+class _Walk:
+    """All trees of a forest as flat arrays: feature, threshold and left child of each node; the right child follows the left."""
+
+    def __init__(self, nodes: pa.Table):
+        order = nodes.sort_by([("tree_id", "ascending"), ("depth", "ascending"), ("path", "ascending")])
+        trees, paths = order["tree_id"].to_numpy(), order["path"].to_pylist()
+        places = {key: at for at, key in enumerate(zip(trees.tolist(), paths))}
+        inner = ~order["is_leaf"].to_numpy()
+        self.trees, self.roots = np.unique(trees, return_index=True)
+        self.feature = order["fidx"].fill_null(0).to_numpy()
+        self.threshold = order["threshold"].fill_null(0.0).to_numpy()
+        self.inner = inner
+        self.left = np.array([places[t, p + "L"] if i else 0 for t, p, i in zip(trees.tolist(), paths, inner)], int)
+        self.leaf_path, self.prediction = order["path"].combine_chunks(), order["prediction"].combine_chunks()
+
+    def leaves(self, x: np.ndarray, root: int) -> np.ndarray:
+        """The leaf that each row of ``x`` reaches from ``root``."""
+        at = np.full(len(x), root)
+        moving = np.flatnonzero(self.inner[at])
+        while len(moving):
+            node = at[moving]
+            at[moving] = self.left[node] + ~(x[moving, self.feature[node]] <= self.threshold[node])
+            moving = moving[self.inner[at[moving]]]
+        return at
+
+
+def route(forest: Forest, rows: DataFrame, id_col: str, shared_bytes: int = SHARED_FOREST_BYTES) -> DataFrame:
+    """Send every row down every tree to a leaf; ``x <= threshold`` goes left, a missing value right.
+
+    Returns ``(id, tree_id, leaf_path, prediction)``. Every task walks its rows
+    through all trees, held as flat arrays; a forest of more than
+    ``shared_bytes`` is joined to the rows level by level instead. A forest
+    without nodes gives no rows.
     """
+    nodes = forest.nodes.select("tree_id", "path", "depth", "is_leaf", "fidx", "threshold", "prediction")
+    size = nodes.agg(F.sum(F.length("path") * 2 + 100)).first()[0] or 0
+    if size > shared_bytes:
+        return _route_by_level(forest, rows, id_col)
+    types = f"{id_col} {rows.schema[id_col].dataType.simpleString()}, tree_id int, leaf_path string, prediction {nodes.schema['prediction'].dataType.simpleString()}"
+    if not size:
+        return rows.sparkSession.createDataFrame([], types)
+    walk = _Walk(nodes.toArrow())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns[1:]])
+            for tree, root in zip(walk.trees, walk.roots):
+                leaf = pa.array(walk.leaves(x, root))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.full(len(x), tree, np.int32)), walk.leaf_path.take(leaf), walk.prediction.take(leaf)],
+                                                 [id_col, "tree_id", "leaf_path", "prediction"])
+
+    return rows.select(id_col, *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(forest.features)]).mapInArrow(score, types)
+
+
+def _route_by_level(forest: Forest, rows: DataFrame, id_col: str) -> DataFrame:
+    """:func:`route` for forests of any size: each level is one join of the rows at inner nodes with its splits."""
     feats = forest.features
     nodes = forest.nodes
     n_trees = int(nodes.agg(F.max("tree_id")).first()[0]) + 1
@@ -246,7 +302,6 @@ def tree_expression(nodes: DataFrame, features: Sequence[str], tree_id: int = 0)
 
 def _local_subtrees(pdf, features, clf, n_cls, max_depth, min_split, close_pure, offset, allowed_by_tree):
     """Grow the subtree of one small node with NumPy; same rules and tie-breaks as the distributed levels."""
-    import numpy as np
     import pandas as pd
 
     tree_id = int(pdf["tree_id"].iloc[0])
