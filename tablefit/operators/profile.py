@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -247,31 +248,29 @@ def outlier_rows(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where all columns are present.
 
-    One aggregate of population covariances and deviations (upper triangle
-    only, mirrored). A constant column gives 0.0, on the diagonal too. Fewer
-    than two complete rows give no rows.
+    The products of all centred columns are summed in one pass over the rows,
+    whatever the number of columns; only their square matrix reaches the Spark
+    driver. A constant column gives 0.0, on the diagonal too. Fewer than two
+    complete rows give no rows.
     """
-    cols = list(cols)
-    complete = df.select(*[number_or_null(c).alias(c) for c in cols]).dropna(how="any")
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, a in enumerate(cols):
-        aggs.append(F.stddev_pop(a).alias(f"_sd{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(a, cols[j]).alias(f"_cv{i}_{j}"))
-    moments = complete.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            sd_a, sd_b = F.col(f"_sd{i}"), F.col(f"_sd{j}")
-            constant = (sd_a == 0) | (sd_b == 0)
-            if i == j:
-                r = F.when(constant, F.lit(0.0)).otherwise(F.lit(1.0))
-            else:
-                r = F.when(constant, F.lit(0.0)).otherwise(F.col(f"_cv{lo}_{hi}") / (sd_a * sd_b))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return (moments.where(F.col("_n") >= 2)
-            .select(F.explode(F.array(*cells)).alias("_c")).select("_c.*"))
+    from tablefit.operators.linear import cross_products
+
+    cols, schema = list(cols), "col_a string, col_b string, r double"
+    complete = df.select(*[number_or_null(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]).dropna(how="any")
+    some = complete.first() if cols else None
+    if some is None:
+        return df.sparkSession.createDataFrame([], schema)
+    # Differences to one of the rows are exactly zero in a constant column.
+    shifted = complete.select(*[(F.col(c) - F.lit(some[c])).alias(c) for c in complete.columns])
+    n, *means = shifted.agg(F.count(F.lit(1)), *[F.avg(c) for c in shifted.columns]).first()
+    if n < 2:
+        return df.sparkSession.createDataFrame([], schema)
+    products = cross_products(shifted.select(*[(F.col(c) - F.lit(m)).alias(c) for c, m in zip(shifted.columns, means)]))
+    spread = np.sqrt(np.diag(products))
+    constant = (spread == 0)[:, None] | (spread == 0)
+    r = np.where(constant, 0.0, products / np.where(constant, 1.0, np.outer(spread, spread)))
+    np.fill_diagonal(r, np.where(spread == 0, 0.0, 1.0))
+    return df.sparkSession.createDataFrame([(a, b, float(r[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)], schema)
 
 
 def top_correlations(matrix: DataFrame, cols: Sequence[str], threshold: float = 0.5) -> DataFrame:

@@ -90,6 +90,12 @@ def bootstrap_weights(df: DataFrame, id_col: str, n_trees: int, seed: int) -> Da
     return weighted.where(F.col("weight") > 0)
 
 
+def tree_weights(id_col: str, n_trees: int, seed: int) -> Column:
+    """The draws of :func:`bootstrap_weights` as an array: how many times each tree drew the row."""
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: unit_uniform(seed, tree, F.col(id_col)))
+    return F.transform(numbers, lambda u: poisson_weight(u).cast("double"))
+
+
 def feature_subsets(features: Sequence[str], n_trees: int, size: int, seed: int) -> list[list[str]]:
     """One repeatable feature subset per tree, sorted by name (model-sized, computed on the Spark driver)."""
     import random

@@ -11,8 +11,10 @@ Every level handles all open nodes of all trees at once:
    one-task window for big nodes;
 4. the best candidate per node is a partial ``min`` over
    ``(score rounded to 10 places, feature position, t)``;
-5. rows move to their child with a join on ``(tree_id, path)`` and the row
-   state is checkpointed, so lineage stays one level deep.
+5. rows move to their child. The rows of a forest are kept once, not once per
+   tree: each task works out which trees drew a row and walks it through the
+   splits found so far. Splits too many to send to every task, and rows given
+   per tree, are joined on ``(tree_id, path)`` and checkpointed instead.
 
 Nodes are named by their path from the root ('' then 'L' / 'R' per step), so
 depth is unlimited. Bootstrap weights make a drawn row count as many times as
@@ -27,8 +29,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablefit.operators.ordered import first_by_order, running_totals
 
@@ -36,6 +40,8 @@ from tablefit.operators.ordered import first_by_order, running_totals
 PURE_RANGE = 1e-10
 # Nodes with at most this many weighted rows grow their whole subtree inside one task.
 LOCAL_NODE_ROWS = 4096
+# A forest of at most this many bytes is sent to every task; a larger one is joined level by level.
+SHARED_FOREST_BYTES = 64 << 20
 
 
 @dataclass
@@ -64,8 +70,12 @@ def _sse(s: Column, q: Column, n: Column) -> Column:
 def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Sequence[object] = (), *,
                 max_depth: int | None = None, min_samples_split: int = 2,
                 subsets: Sequence[Sequence[str]] | None = None, close_pure: bool = True,
-                local_rows: int = LOCAL_NODE_ROWS) -> Forest:
-    """Grow exact trees on ``rows (tree_id, w, *features, y)``.
+                local_rows: int = LOCAL_NODE_ROWS, weights: Column | None = None, shared_bytes: int = SHARED_FOREST_BYTES) -> Forest:
+    """Grow exact trees on ``rows (tree_id, w, *features, y)``, or on ``rows (*features, y)`` with ``weights``.
+
+    ``weights`` is an array that counts how often each tree of ``subsets`` drew
+    the row; it may read further columns of ``rows``, whose size then does not
+    depend on the number of trees.
 
     ``task`` is 'classification' (``y`` is a class index into ``classes``, Gini
     impurity, majority leaves, ties to the smaller index) or 'regression'
@@ -99,8 +109,15 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
     if not clf:
         offset = float(rows.agg(F.avg("y")).first()[0] or 0.0)
         rows = rows.withColumn("y", F.col("y") - F.lit(offset))
-    state = rows.select("tree_id", F.lit("").alias("path"), F.col("w").cast("double").alias("w"),
-                        *[F.col(f).cast("double").alias(f) for f in features], "y").checkpoint()
+    cells = [F.col(f).cast("double").alias(f) for f in features]
+    drawn = None
+    if weights is None:
+        state = rows.select("tree_id", F.lit("").alias("path"), F.col("w").cast("double").alias("w"), *cells, "y").checkpoint()
+    else:
+        drawn = rows.select(*[c for c in rows.columns if c not in features and c != "y"], *cells, "y").checkpoint().select(
+            weights.cast("array<double>").alias("w"), *features, "y")
+        found = SPLITS.empty_table()
+        state = _rows_at_depth(drawn, found, len(subsets), 0)
     levels = []
     depth = 0
     subset_lists = None
@@ -112,18 +129,18 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
                     ", score double, left_n double, right_n double" +
                     (", l_class int, r_class int" if clf else ""))
     while True:
-        sizes = state.groupBy("tree_id", "path").agg(F.sum("w").alias("_size"))
-        small_keys = sizes.where(F.col("_size") <= local_rows).select("tree_id", "path")
-        small = state.join(small_keys, ["tree_id", "path"], "left_semi")
-        if not small.isEmpty():
+        node = state.groupBy("tree_id", "path").agg(
+            *stat_aggs, *([] if clf else [F.min("y").alias("lowest"), F.max("y").alias("highest")])).checkpoint()
+        small_keys = node.where(F.col("n") <= local_rows).select("tree_id", "path")
+        if not small_keys.isEmpty():
+            small = state.join(small_keys, ["tree_id", "path"], "left_semi")
             grown = small.withColumn("_depth", F.lit(depth)).groupBy("tree_id", "path").applyInPandas(
                 lambda pdf: _local_subtrees(pdf, features, clf, n_cls, max_depth, min_samples_split, close_pure,
                                             offset, subset_lists), level_schema)
             levels.append(grown.checkpoint())
-            state = state.join(small_keys, ["tree_id", "path"], "left_anti").checkpoint()
-            if state.isEmpty():
+            node = node.where(F.col("n") > local_rows)
+            if node.isEmpty():
                 break
-        node = state.groupBy("tree_id", "path").agg(*stat_aggs, *([] if clf else [F.min("y").alias("lowest"), F.max("y").alias("highest")]))
         if clf:
             best_class = F.sort_array(F.array(*[F.struct((-F.col(f"c{k}")).alias("neg"), F.lit(k).alias("k"))
                                                 for k in range(n_cls)]))[0]["k"]
@@ -183,24 +200,27 @@ def grow_forest(rows: DataFrame, features: Sequence[str], task: str, classes: Se
         ).checkpoint()
         levels.append(level)
         splits = level.where(~F.col("is_leaf")).select("tree_id", "path", "fidx", "threshold")
+        n_splits = splits.count()
+        if not n_splits:
+            break
+        depth += 1
+        if drawn is not None:
+            if (found.num_rows + n_splits) * (100 + 2 * depth) <= shared_bytes:
+                found = pa.concat_tables([found, splits.toArrow().cast(SPLITS)])
+                state = _rows_at_depth(drawn, found, len(subsets), depth)
+                continue
+            drawn = None
         moved = state.join(splits, ["tree_id", "path"])
         xval = F.element_at(F.array(*[F.col(f) for f in features]), F.col("fidx") + 1)
         state = moved.select(
             "tree_id", F.concat(F.col("path"), F.when(xval <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R")))
             .alias("path"), "w", *features, "y").checkpoint()
-        depth += 1
-        if state.isEmpty():
-            break
     nodes = levels[0]
     for lv in levels[1:]:
         nodes = nodes.unionByName(lv)
     return Forest(nodes, features, task, list(classes))
 
 
-# A forest of at most this many bytes is sent to every task; a larger one is joined level by level.
-SHARED_FOREST_BYTES = 64 << 20
-
-
 class _Walk:
     """All trees of a forest as flat arrays: feature, threshold and left child of each node; the right child follows the left."""
 
@@ -227,6 +247,39 @@ class _Walk:
         return at
 
 
+SPLITS = pa.schema([("tree_id", pa.int32()), ("path", pa.string()), ("fidx", pa.int32()), ("threshold", pa.float64())])
+
+
+def _rows_at_depth(drawn: DataFrame, splits: pa.Table, n_trees: int, depth: int) -> DataFrame:
+    """Rows ``(tree_id, path, w, *features, y)`` at nodes of this depth, from ``drawn (w array, *features, y)`` and all splits above."""
+    inner = set(zip(splits["tree_id"].to_pylist(), splits["path"].to_pylist()))
+    ends = sorted(({(t, "") for t in range(n_trees)} | {(t, path + side) for t, path in inner for side in "LR"}) - inner)
+    leaves = pa.table([pa.array([t for t, _ in ends], pa.int32()), pa.array([path for _, path in ends], pa.string()),
+                       pa.nulls(len(ends), pa.int32()), pa.nulls(len(ends), pa.float64())], schema=SPLITS)
+    nodes = pa.concat_tables([splits, leaves])
+    walk = _Walk(nodes.append_column("depth", pc.utf8_length(nodes["path"])).append_column("is_leaf", pc.is_null(nodes["fidx"]))
+                 .append_column("prediction", pa.nulls(len(nodes), pa.float64())))
+    reached = pc.utf8_length(walk.leaf_path).to_numpy() == depth
+    kept = drawn.columns[1:]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            w = pc.list_flatten(batch.column(0)).to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            rows = batch.select(kept)
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in rows.columns[:-1]])
+            for tree, root in zip(walk.trees, walk.roots):
+                mine = np.flatnonzero(w[:, tree])
+                leaf = walk.leaves(x[mine], root)
+                mine, leaf = mine[reached[leaf]], leaf[reached[leaf]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(mine), tree, np.int32)), walk.leaf_path.take(pa.array(leaf)), pa.array(w[mine, tree]),
+                                                  *rows.take(pa.array(mine)).columns], ["tree_id", "path", "w", *kept])
+
+    node = StructType.fromDDL("tree_id int, path string, w double")
+    return drawn.mapInArrow(place, StructType(node.fields + drawn.schema.fields[1:]))
+
+
 def route(forest: Forest, rows: DataFrame, id_col: str, shared_bytes: int = SHARED_FOREST_BYTES) -> DataFrame:
     """Send every row down every tree to a leaf; ``x <= threshold`` goes left, a missing value right.
 

@@ -221,8 +221,9 @@ def _species_forest(train: DataFrame) -> tuple[trees.Forest, DataFrame]:
     subsets = selection.feature_subsets(MEASURES, FOREST_TREES, 2, 42)
     drawn = selection.bootstrap_weights(train, "specimen_id", FOREST_TREES, 42)
     idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
-    rows = drawn.select("tree_id", F.col("weight").cast("double").alias("w"), *MEASURES, idx.cast("int").alias("y"))
-    return trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets), drawn.select("tree_id", "specimen_id")
+    rows = train.select("specimen_id", *MEASURES, idx.cast("int").alias("y"))
+    forest = trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets, weights=selection.tree_weights("specimen_id", FOREST_TREES, 42))
+    return forest, drawn.select("tree_id", "specimen_id")
 
 
 def _most_votes(forest: trees.Forest, routed: DataFrame) -> DataFrame:

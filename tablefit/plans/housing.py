@@ -357,10 +357,8 @@ def _tract_forest(spark: SparkSession, data_dir: str) -> trees.Forest:
     train = linear.complete_rows(df.where(F.col("tract_id") % 5 != 0), NUMERIC)
     n_trees, seed = 100, 42
     subsets = selection.feature_subsets(FEATURES, n_trees, len(FEATURES) // 3, seed)
-    drawn = selection.bootstrap_weights(train, "tract_id", n_trees, seed)
-    rows = drawn.select("tree_id", F.col("weight").cast("double").alias("w"), *FEATURES,
-                        F.col(TARGET).cast("double").alias("y"))
-    return trees.grow_forest(rows, FEATURES, "regression", subsets=subsets)
+    rows = train.select("tract_id", *FEATURES, F.col(TARGET).cast("double").alias("y"))
+    return trees.grow_forest(rows, FEATURES, "regression", subsets=subsets, weights=selection.tree_weights("tract_id", n_trees, seed))
 
 
 def tract_value_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Rows walked through flat trees against the level-by-level join."""
+"""Forests grown and scored by walking rows through flat trees, against row copies and joins."""
 
 import random
 
 import pytest
 
-from tablefit.operators import trees
+from pyspark.sql import functions as F
+
+from tablefit.operators import selection, trees
 
 
 @pytest.mark.parametrize("task, classes", [("classification", [0, 1, 2]), ("regression", [])])
@@ -26,3 +28,23 @@ def test_single_leaf_and_no_nodes(spark):
     assert [tuple(r) for r in trees.route(forest, df.limit(1).selectExpr("5L as id", "x"), "id").collect()] == [(5, 0, "", 7.0)]
     forest.nodes = forest.nodes.limit(0)
     assert trees.route(forest, df.selectExpr("5L as id", "x"), "id").isEmpty()
+
+
+@pytest.mark.parametrize("task, classes", [("classification", [0, 1, 2]), ("regression", [])])
+def test_rows_kept_once_grow_the_same_forest_as_copies(spark, task, classes):
+    draw = random.Random(5)
+    rows = spark.createDataFrame([(i, draw.random(), float(draw.randint(0, 5)), draw.randint(0, 2)) for i in range(200)], "id long, a double, b double, y int")
+    subsets = [["a", "b"], ["a"], ["b", "a"]]
+    copies = selection.bootstrap_weights(rows, "id", 3, 9).select("tree_id", F.col("weight").alias("w"), "a", "b", "y")
+    settings = {"subsets": subsets, "max_depth": 4, "local_rows": 30}
+    columns = ["tree_id", "path", "n", "is_leaf", "feature", "threshold", F.round("prediction", 9)]
+
+    def nodes(table, **more):
+        return sorted(map(tuple, trees.grow_forest(table, ["a", "b"], task, classes, **settings, **more).nodes.select(*columns).collect()), key=lambda r: r[:2])
+
+    expected = nodes(copies)
+    assert {len(r[1]) for r in expected} == {0, 1, 2, 3, 4}
+    weights = selection.tree_weights("id", 3, 9)
+    assert nodes(rows, weights=weights) == expected
+    # Too many splits to share from the second level on.
+    assert nodes(rows, weights=weights, shared_bytes=400) == expected

@@ -3,9 +3,10 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tablefit.operators import neighbors, trees
+from tablefit.operators import neighbors, profile, trees
 from tablefit.operators.automl import auto_fit
 from tablefit.operators.kinds import column_kinds
 from tablefit.sources.csv_text import csv_cells
@@ -70,3 +71,17 @@ def test_model_search_keeps_text_columns_of_many_values(spark):
     result = auto_fit(df, "answer", "id", families={"tree": [{"max_depth": 1}, {"max_depth": 3}], "knn": [{"k": 3}]})
     assert result["feature_names"] == ["letter_a", "letter_b", "street"]
     assert result["holdout_score"] == 1.0
+
+
+def test_correlations_of_many_columns(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(60, 120)) + 1e6
+    x[:, 1], x[:, 2] = 2 * x[:, 0], 0.1
+    names = [f"c{i}" for i in range(120)]
+    df = spark.createDataFrame([*map(tuple, x.tolist()), (None, *x[0, 1:].tolist())], ", ".join(f"{c} double" for c in names))
+    found = np.array([r["r"] for r in profile.correlation_matrix(df, names).collect()]).reshape(120, 120)
+    varied = np.arange(120) != 2
+    assert np.allclose(found[varied][:, varied], np.corrcoef(x[:, varied].T), atol=1e-7)
+    assert not found[2].any() and not found[:, 2].any()
+    assert profile.correlation_matrix(df.limit(1), names).isEmpty()
+    assert profile.correlation_matrix(df, []).isEmpty()
