@@ -23,8 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablefit.llm.work import written
+
 LEARNED_ROLE = "assistant"
 TREE_TOKENS = 32_768
+# Trees that a task reads at once: two million tokens, if they have the usual length.
+TREES_AT_ONCE = 64
 CONTROL = re.compile(r"(<|\[)(\\*)(/?s>|/?INST\])")
 ESCAPED = re.compile(r"(<|\[)\\(\\*)(/?s>|/?INST\])")
 TURN = re.compile(r"<s>(?P<role>.*?)\[INST\] (?P<read>.*?) \[/INST\]|(?P<learned>.*?)</s>", re.DOTALL)
@@ -134,6 +138,11 @@ def conversation_trees(conversations: DataFrame, tokenizer: str, tree_tokens: in
     return near.mapInArrow(grow, TREES)
 
 
+def written_trees(trees: DataFrame) -> DataFrame:
+    """Write the trees and read them back, few at a time, so that a task's memory does not grow with the table."""
+    return written(trees, "chat-trees", TREES_AT_ONCE)
+
+
 def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
     """Read every conversation back from its tree.
 

@@ -12,14 +12,16 @@ from tablefit.session import scratch_path
 FREQUENT_SHARE = 1000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet into a new folder that all executors share, and read it back.
 
     Finished tasks survive the loss of an executor, and later steps start from
-    the files.
+    the files. Spark reads up to 4,096 rows of a row group at once, so tables of
+    very long rows need groups of ``group_rows`` rows at most.
     """
     path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

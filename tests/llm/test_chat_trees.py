@@ -3,9 +3,10 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from tablefit.llm.chat_trees import conversation_trees, escaped, read_conversations, read_turns, tokenizer_from, unescaped
+from tablefit.llm.chat_trees import TREES_AT_ONCE, conversation_trees, escaped, read_conversations, read_turns, tokenizer_from, unescaped, written_trees
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,13 @@ def test_trees_keep_conversations_and_share_turns(spark, tokenizer):
 def test_empty_table(spark, tokenizer):
     frame = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert read_conversations(conversation_trees(frame, tokenizer), tokenizer).count() == 0
+
+
+def test_written_trees_are_read_few_at_a_time(spark, tokenizer):
+    # Chat turns made up for the test; each conversation fills a tree of its own.
+    rows = [(k, 0, "user", f"question {k}") for k in range(300)]
+    trees = conversation_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tokenizer, 1).coalesce(1)
+    kept = written_trees(trees)
+    groups = [file.row_group(g).num_rows for path in kept.inputFiles() for file in [pq.read_metadata(path.removeprefix("file://"))] for g in range(file.num_row_groups)]
+    assert sum(groups) == 300 and max(groups) <= TREES_AT_ONCE
+    assert read_conversations(kept, tokenizer).count() == 300
