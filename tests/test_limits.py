@@ -4,12 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tablefit.operators import neighbors, profile, trees
 from tablefit.operators.automl import auto_fit
 from tablefit.operators.kinds import column_kinds
-from tablefit.sources.csv_text import csv_cells
+from tablefit.sources.csv_text import BATCH_CELLS, cell_batches, csv_cells
 from tablefit.sources.typed import typed_table
 
 
@@ -24,6 +25,17 @@ def test_long_csv_fields(spark):
     assert csv_cells(df, "request_id", "csv_text").agg(F.max(F.length("value"))).first()[0] == 200_000
 
 
+def test_cells_of_many_and_of_long_texts_come_in_bounded_batches():
+    texts = ["a,b\n" + "1,2\n" * 50_000, None, "", " a ,\"b\"\n\n1\n1,2,3\n", "c\n" + "3\n" * 70_000]
+    given = pa.RecordBatch.from_arrays([pa.array([1, 2, 3, 4, None]), pa.array(texts)], ["request_id", "csv_text"])
+    found = list(cell_batches(iter([given])))
+    assert max(batch.num_rows for batch in found) == BATCH_CELLS
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert len(rows) == 2 * 50_001 + 6 + 70_001
+    assert [tuple(r.values())[1:] for r in rows if r["request_id"] == 4] == [
+        (0, 1, "a", None), (0, 2, "b", None), (1, 1, "a", "1"), (1, 2, "b", None), (2, 1, "a", "1"), (2, 2, "b", "2")]
+
+
 def test_equal_targets_are_a_leaf_on_both_paths(spark):
     rows = [(0, 1.0, float(k), 50.0 if k < 7 else 10.0 + k) for k in range(12)]
     df = spark.createDataFrame(rows, "tree_id int, w double, x double, y double")
