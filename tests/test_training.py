@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablefit.operators import linear
 from tablefit.operators.backtest import monthly_backtest
@@ -116,3 +117,15 @@ def test_survival_settings_equal_plain_fits(spark, small_dir):
         logistic.append(np.mean((x[held] @ w + b > 0) == y[held]))
     assert found["knn", "k=5"]["fold_scores"] == pytest.approx(near)
     assert found["logistic", "lr=0.1,max_iters=500"]["fold_scores"] == pytest.approx(logistic)
+
+
+def test_tasks_of_a_pass_do_not_grow_with_the_rows(spark, monkeypatch):
+    df = spark.range(3000).select((F.col("id") % 17).cast("double").alias("x"), (F.col("id") % 5).cast("double").alias("z"), (F.col("id") % 17 + F.col("id") % 3 > 9).alias("y"))
+    whole = linear.fit_logistic(df, ["x", "z"], [F.col("y")], [1], epochs=20)
+    monkeypatch.setattr(linear, "ROWS_PER_BLOCK", 100)
+    blocks = linear.cached_blocks(df, lambda table: table.num_rows, 3000)
+    assert blocks.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert blocks.sum() == 3000
+    blocks.unpersist()
+    parted = linear.fit_logistic(df, ["x", "z"], [F.col("y")], [1], epochs=20)
+    assert np.allclose(parted.weights, whole.weights) and np.allclose(parted.losses, whole.losses)
