@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefit.operators import selection, trees
+from tablefit.operators.ordered import running_totals
 
 
 @pytest.mark.parametrize("task, classes", [("classification", [0, 1, 2]), ("regression", [])])
@@ -48,3 +49,17 @@ def test_rows_kept_once_grow_the_same_forest_as_copies(spark, task, classes):
     assert nodes(rows, weights=weights) == expected
     # Too many splits to share from the second level on.
     assert nodes(rows, weights=weights, shared_bytes=400) == expected
+
+
+def test_rows_of_a_node_do_not_meet_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def watched(freq, *args, **kwargs):
+        plans.append(freq._jdf.queryExecution().executedPlan().toString())
+        return running_totals(freq, *args, **kwargs)
+
+    monkeypatch.setattr(trees, "running_totals", watched)
+    rows = spark.range(60).select(F.lit(0).alias("tree_id"), F.lit(1.0).alias("w"), F.col("id").cast("double").alias("x"), (F.col("id") > 20).cast("int").alias("y"))
+    nodes = trees.grow_forest(rows, ["x"], "classification", [0, 1], local_rows=0).nodes
+    assert [r.threshold for r in nodes.where("not is_leaf").collect()] == [20.0]
+    assert plans and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
