@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
@@ -63,3 +65,14 @@ def test_rows_of_a_node_do_not_meet_in_one_task(spark, monkeypatch):
     nodes = trees.grow_forest(rows, ["x"], "classification", [0, 1], local_rows=0).nodes
     assert [r.threshold for r in nodes.where("not is_leaf").collect()] == [20.0]
     assert plans and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
+def test_small_nodes_grow_a_depth_at_a_time(monkeypatch):
+    draw = np.random.default_rng(6)
+    rows = pd.DataFrame({"tree_id": 0, "path": "", "_depth": 0, "w": 1.0, "a": draw.permutation(4000), "b": draw.permutation(4000), "y": draw.integers(0, 2, 4000)})
+    sorts = []
+    monkeypatch.setattr(trees.np, "lexsort", lambda keys, sort=np.lexsort: sorts.append(1) or sort(keys))
+    nodes = trees._local_subtrees(rows, ["a", "b"], True, 2, None, 2, True, 0.0, None)
+    assert nodes["is_leaf"].sum() > 1000 and nodes.loc[nodes["is_leaf"], "n"].sum() == 4000
+    # One sort for each feature and depth, not for each node.
+    assert 0 < len(sorts) <= 2 * (nodes["depth"].max() + 1)
