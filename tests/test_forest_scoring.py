@@ -22,7 +22,8 @@ def test_walk_and_join_reach_the_same_leaves(spark, task, classes):
                                   "id long, a double, b double")
     walked = sorted(map(tuple, trees.route(forest, asked, "id").collect()))
     assert len(walked) == 800
-    assert walked == sorted(map(tuple, trees.route(forest, asked, "id", shared_bytes=0).collect()))
+    for shared_bytes in (0, 6000):
+        assert walked == sorted(map(tuple, trees.route(forest, asked, "id", shared_bytes=shared_bytes).collect()))
 
 
 def test_single_leaf_and_no_nodes(spark):
@@ -76,3 +77,13 @@ def test_small_nodes_grow_a_depth_at_a_time(monkeypatch):
     assert nodes["is_leaf"].sum() > 1000 and nodes.loc[nodes["is_leaf"], "n"].sum() == 4000
     # One sort for each feature and depth, not for each node.
     assert 0 < len(sorts) <= 2 * (nodes["depth"].max() + 1)
+
+
+def test_plan_of_a_large_forest_does_not_grow_with_its_depth(spark):
+    # Targets made up so that each split takes off one row: a tree as deep as it has rows.
+    df = spark.createDataFrame([(0, 1.0, float(k), 4.0**k) for k in range(24)], "tree_id int, w double, x double, y double")
+    forest = trees.grow_forest(df, ["x"], "regression")
+    assert forest.nodes.agg(F.max("depth")).first()[0] > 15
+    found = trees.route(forest, df.selectExpr("cast(x as long) as id", "x"), "id", shared_bytes=500)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") < 4
+    assert {r.id: r.prediction for r in found.collect()} == pytest.approx({k: 4.0**k for k in range(24)}, rel=1e-3, abs=1e-1)
