@@ -95,3 +95,10 @@ def test_infinite_numbers_are_far_from_finite_ones(spark):
     df = spark.createDataFrame([(i, float(i), 0.0) for i in range(300)] + [(900, math.inf, 0.0)], "id long, x double, y double")
     found = pivots.nearest_rows(df, df, "id", "id", ["x", "y"], 1, block=40)
     assert found.where("query_id = train_id and distance = 0").count() == 301
+
+
+def test_a_query_is_sent_to_few_cells_where_nothing_can_be_skipped(spark):
+    df, dims, _ = as_table(spark, rows_around(1, 2000, 40, 0, 0.0, 3)[1:], 40, 0)
+    known = pivots._known(df, "id", dims, [], []).checkpoint()
+    visits = pivots._Cells(known, "l2", 1000).visits(known.selectExpr("train_id as query_id", "point", "1e9D as reach"), None)
+    assert visits.count() <= 3 * 1999
