@@ -102,3 +102,11 @@ def test_a_query_is_sent_to_few_cells_where_nothing_can_be_skipped(spark):
     known = pivots._known(df, "id", dims, [], []).checkpoint()
     visits = pivots._Cells(known, "l2", 1000).visits(known.selectExpr("train_id as query_id", "point", "1e9D as reach"), None)
     assert visits.count() <= 3 * 1999
+
+
+def test_each_cell_answers_a_query_once(spark):
+    df, dims, _ = as_table(spark, rows_around(1, 1000, 12, 0, 0.0, 5)[1:], 12, 0)
+    known = pivots._known(df, "id", dims, [], []).checkpoint()
+    cells = pivots._Cells(known, "l2", 500)
+    asked = known.where("train_id < 100").selectExpr("train_id as query_id", "point", "1e9D as reach")
+    assert cells.compare(cells.visits(asked, None), 15).count() <= 3 * 15 * 99
