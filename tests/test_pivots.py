@@ -71,6 +71,19 @@ def test_far_cells_are_skipped(spark):
     assert compared < 0.5 * 1999 ** 2
 
 
+def test_few_columns_are_searched_around_pivots_too(spark, monkeypatch):
+    # Cells of two columns would hold all of these rows, which differ in the others.
+    monkeypatch.setattr(neighbors, "_candidates", None)
+    rows, (dims, _) = rows_around(5, 300, 4, 0, 0.1, 8), ([f"d{k}" for k in range(4)], [])
+    df = as_table(spark, rows, 4, 0)[0]
+    found = {(r.query_id, r["rank"]): (r.train_id, r.distance) for r in neighbors.nearest_neighbours(df.where("id < 50"), df, "id", "id", dims, 3).collect()}
+    for q in rows[:50]:
+        best = sorted((distance(q[1:], t[1:], "l2"), t[0]) for t in rows)[:3]
+        for rank, (apart, train_id) in enumerate(best, 1):
+            assert found[q[0], rank][0] == train_id
+            assert found[q[0], rank][1] == (None if apart == math.inf else pytest.approx(apart, abs=1e-9))
+
+
 def test_copies_and_empty_tables(spark):
     df = spark.createDataFrame([(i, 1.0, "a") for i in range(3000)] + [(5000, 2.0, "b")], "id long, x double, t string")
     found = pivots.nearest_rows(df, df, "id", "id", ["x"], 2, texts=["t"], keep=["t"], block=50)
