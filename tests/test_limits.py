@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablefit.operators import neighbors, profile, trees
 from tablefit.operators.automl import auto_fit
 from tablefit.operators.kinds import column_kinds
+from tablefit.sources import csv_text
 from tablefit.sources.csv_text import BATCH_CELLS, cell_batches, csv_cells
 from tablefit.sources.typed import typed_table
 
@@ -36,6 +37,14 @@ def test_cells_of_many_and_of_long_texts_come_in_bounded_batches():
         (0, 1, "a", None), (0, 2, "b", None), (1, 1, "a", "1"), (1, 2, "b", None), (2, 1, "a", "1"), (2, 2, "b", "2")]
 
 
+def test_tasks_that_parse_texts_grow_in_number_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(csv_text, "TASK_BYTES", 1000)
+    texts = spark.range(0, 400, 1, 1).selectExpr("id", "concat('a,b\n', id, ',', repeat('x', 94)) as text")
+    cells = csv_text.csv_cells(texts, "id", "text")
+    assert cells.where("record_no = 1").count() == 800
+    assert cells.rdd.getNumPartitions() >= 40
+
+
 def test_equal_targets_are_a_leaf_on_both_paths(spark):
     rows = [(0, 1.0, float(k), 50.0 if k < 7 else 10.0 + k) for k in range(12)]
     df = spark.createDataFrame(rows, "tree_id int, w double, x double, y double")
