@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions import number_or_null
@@ -215,23 +215,21 @@ def species_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 FOREST_TREES = 100
 
 
-def _species_forest(train: DataFrame) -> tuple[trees.Forest, DataFrame]:
-    """A bagged forest of exact Gini trees (seed 42), and which training row each tree drew."""
+def _species_forest(train: DataFrame) -> tuple[trees.Forest, Column]:
+    """A bagged forest of exact Gini trees (seed 42), and how often each tree drew a training row."""
     classes = _species_classes(train)
     subsets = selection.feature_subsets(MEASURES, FOREST_TREES, 2, 42)
-    drawn = selection.bootstrap_weights(train, "specimen_id", FOREST_TREES, 42)
+    drawn = selection.tree_weights("specimen_id", FOREST_TREES, 42)
     idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
     rows = train.select("specimen_id", *MEASURES, idx.cast("int").alias("y"))
-    forest = trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets, weights=selection.tree_weights("specimen_id", FOREST_TREES, 42))
-    return forest, drawn.select("tree_id", "specimen_id")
+    forest = trees.grow_forest(rows, MEASURES, "classification", classes, subsets=subsets, weights=drawn)
+    return forest, drawn
 
 
-def _most_votes(forest: trees.Forest, routed: DataFrame) -> DataFrame:
-    """The species that most trees vote for, ties to the smallest name, with all votes of the specimen."""
-    votes = routed.groupBy("specimen_id", "prediction").agg(F.count(F.lit(1)).alias("v"))
-    best = votes.groupBy("specimen_id").agg(
-        F.min(F.struct((-F.col("v")).alias("v"), "prediction")).alias("best"), F.sum("v").alias("votes"))
-    return best.select("specimen_id", _class_name(forest.classes, "best.prediction").alias("species"), "votes")
+def _most_votes(forest: trees.Forest, rows: DataFrame, drawn: Column | None = None) -> DataFrame:
+    """The species that most trees vote for, ties to the smallest name, with the number of the specimen's votes."""
+    return trees.majority(forest, rows, "specimen_id", drawn).select(
+        "specimen_id", _class_name(forest.classes, "prediction").alias("species"), "votes")
 
 
 def later_species_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +238,7 @@ def later_species_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = F.to_timestamp(F.lit(CUTOFF))
     forest, _ = _species_forest(labelled_complete(df.where(F.col("collected_at") < cutoff)))
     scored = linear.complete_rows(df.where(F.col("collected_at") >= cutoff), MEASURES)
-    return _most_votes(forest, trees.route(forest, scored, "specimen_id")).select("specimen_id", "species")
+    return _most_votes(forest, scored).select("specimen_id", "species")
 
 
 def out_of_bag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,8 +253,7 @@ def out_of_bag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     if train.isEmpty():
         return spark.createDataFrame([(0, 0, None, None)], result)
     forest, drawn = _species_forest(train)
-    unseen = trees.route(forest, train, "specimen_id").join(drawn, ["tree_id", "specimen_id"], "left_anti")
-    judged = train.select("specimen_id", F.col(LABEL).alias("own")).join(_most_votes(forest, unseen), "specimen_id", "left")
+    judged = train.select("specimen_id", F.col(LABEL).alias("own")).join(_most_votes(forest, train, drawn), "specimen_id", "left")
     return judged.agg(F.count(F.lit(1)).alias("n_rows"), F.count("votes").alias("n_voted"),
                       (F.coalesce(F.sum("votes"), F.lit(0)) / F.count(F.lit(1))).alias("mean_votes"),
                       F.avg((F.col("species") == F.col("own")).cast("double")).alias("accuracy"))

@@ -54,6 +54,32 @@ def test_rows_kept_once_grow_the_same_forest_as_copies(spark, task, classes):
     assert nodes(rows, weights=weights, shared_bytes=400) == expected
 
 
+def test_votes_are_counted_where_the_rows_are(spark):
+    draw = random.Random(8)
+    rows = spark.createDataFrame([(i, draw.random(), float(draw.randint(0, 5)), draw.randint(0, 2)) for i in range(120)], "id long, a double, b double, y int")
+    drawn = selection.tree_weights("id", 6, 9)
+    forest = trees.grow_forest(rows, ["a", "b"], "classification", [0, 1, 2], subsets=[["a", "b"], ["a"], ["b"]] * 2, weights=drawn)
+    seen = {tuple(r) for r in selection.bootstrap_weights(rows, "id", 6, 9).select("tree_id", "id").collect()}
+    single = [(r.id, r.tree_id, r.prediction) for r in trees.route(forest, rows, "id").collect()]
+    for draws, out in ((None, set()), (drawn, seen)):
+        votes = {}
+        for i, tree, prediction in single:
+            if (tree, i) not in out:
+                votes.setdefault(i, []).append(prediction)
+        expected = sorted((i, max(range(3), key=lambda k: (v.count(k), -k)), len(v)) for i, v in votes.items())
+        counted = trees.majority(forest, rows, "id", draws)
+        assert sorted(map(tuple, counted.collect())) == expected
+        assert "Exchange" not in counted.select("id")._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, trees.majority(forest, rows, "id", draws, shared_bytes=400).collect())) == expected
+
+
+def test_equal_rows_of_a_tree_are_merged_before_they_are_sent_on(spark):
+    drawn = spark.range(0, 30_000, 1, 2).select(F.array(F.lit(2), F.lit(0)).cast("array<tinyint>").alias("w"), (F.col("id") % 3).cast("double").alias("a"),
+                                                F.col("id").cast("double").alias("b"), F.lit(1).alias("y"))
+    at_root = trees._rows_at_depth(drawn, trees.SPLITS.empty_table(), [[0], [1]], 0).collect()
+    assert len(at_root) == 6 and sum(r.w for r in at_root) == 60_000 and {(r.tree_id, r.path, r.b, r.y) for r in at_root} == {(0, "", None, 1)}
+
+
 def test_rows_of_a_node_do_not_meet_in_one_task(spark, monkeypatch):
     plans = []
 
