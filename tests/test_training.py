@@ -129,3 +129,16 @@ def test_tasks_of_a_pass_do_not_grow_with_the_rows(spark, monkeypatch):
     blocks.unpersist()
     parted = linear.fit_logistic(df, ["x", "z"], [F.col("y")], [1], epochs=20)
     assert np.allclose(parted.weights, whole.weights) and np.allclose(parted.losses, whole.losses)
+
+
+def test_sums_of_a_logistic_pass_take_few_logarithms(monkeypatch):
+    draw = np.random.default_rng(4)
+    x, y = draw.normal(size=(20_011, 3)), (draw.random((20_011, 2)) < 0.3).astype(float)
+    # The second model is sure of itself and often wrong, so many probabilities are next to nothing.
+    w, b = np.array([[0.5, -1.0, 0.2], [40.0, -60.0, 90.0]]), np.array([0.1, -3.0])
+    p = 1 / (1 + np.exp(-(x @ w.T + b)))
+    expected = np.c_[(p - y).T @ x, (p - y).sum(axis=0), np.log(np.where(y == 1, p, 1 - p) + 1e-12).sum(axis=0)]
+    taken = []
+    monkeypatch.setattr(linear.np, "log", lambda v, log=np.log: taken.append(v.size) or log(v))
+    assert linear.cross_entropy_sums(x, y, w, b) == pytest.approx(expected, rel=1e-9)
+    assert sum(taken) < y.size / 10
